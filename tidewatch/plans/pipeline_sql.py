@@ -153,3 +153,74 @@ BLACK_SEA_GAP_REPORT_SQL = f"""
 SELECT ship_id, black_sea, max_time_gap, total_hours_avail, last_contact
 FROM ({SHIP_SUMMARY_SQL}) WHERE black_sea > 0 ORDER BY max_time_gap DESC, ship_id
 """
+
+NORTH_WEST_RUSSIA_TANKERS_SQL = f"""
+SELECT ship_id, north_west_russia, total_hours_avail, max_time_gap, destination_count, latitude_max, last_contact
+FROM ({SHIP_SUMMARY_SQL}) WHERE north_west_russia > 0 ORDER BY north_west_russia DESC, ship_id
+"""
+
+FLEET_BY_TYPE_SQL = f"""
+SELECT type, count(*) AS ships, CAST(sum(total_hours_avail) AS BIGINT) AS hours,
+  CAST(sum(ship_id_count) AS BIGINT) AS reports,
+  avg(CASE WHEN max_time_gap >= 1 THEN max_time_gap END) AS mean_max_time_gap,
+  CAST(count_if(black_sea > 0) AS BIGINT) AS black_sea_ships,
+  CAST(count_if(north_west_russia > 0) AS BIGINT) AS north_west_ships
+FROM ({SHIP_SUMMARY_SQL}) GROUP BY type
+"""
+
+SIZE_BAND_TANKER_HOURS_SQL = f"""
+SELECT * FROM ({TANKER_HOURS_SQL}) WHERE dim_a >= 148 AND dim_a < 178
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH t AS (SELECT ship_id, year, month, day, hour, make_timestamp(year, month, day, hour, 0, 0) AS hour_start
+           FROM ({TANKER_HOURS_SQL}))
+SELECT ship_id, year, month, day, hour, hour_start,
+  date_diff('hour', lag(hour_start) OVER (PARTITION BY ship_id ORDER BY hour_start), hour_start) AS gap_hours
+FROM t
+"""
+
+REGION_FLAGS_SQL = f"""
+SELECT ship_id, year, month, day, hour,
+  coalesce(latitude_max > 40 AND latitude_min < 47.5 AND longitude_max > 26 AND longitude_min < 42, false) AS black_sea,
+  coalesce(latitude_max > 58 AND latitude_min <= 83 AND longitude_max > 10 AND longitude_min <= 109, false)
+    AS north_west_russia,
+  sqrt((longitude_max - longitude_min) ^ 2 + (latitude_max - latitude_min) ^ 2) AS extent_diagonal
+FROM ({TANKER_HOURS_SQL})
+"""
+
+UNMATCHED_POSITION_HOURS_SQL = f"""
+WITH p AS ({HOURLY_POSITIONS_SQL}), s AS ({HOURLY_STATICS_SQL}),
+sh AS (SELECT DISTINCT year, month, day, hour FROM s)
+SELECT p.ship_id, p.year, p.month, p.day, p.hour, p.ship_id_count,
+  EXISTS (SELECT 1 FROM sh WHERE sh.year = p.year AND sh.month = p.month AND sh.day = p.day AND sh.hour = p.hour)
+    AS hour_has_static
+FROM p ANTI JOIN s USING ({_KEYS})
+"""
+
+DESTINATION_CHANGES_SQL = f"""
+WITH t AS (SELECT ship_id, make_timestamp(year, month, day, hour, 0, 0) AS hour_start, destination_mode
+           FROM ({TANKER_HOURS_SQL}) WHERE destination_mode IS NOT NULL),
+w AS (SELECT *, lag(destination_mode) OVER (PARTITION BY ship_id ORDER BY hour_start) AS previous_destination FROM t)
+SELECT ship_id, hour_start, previous_destination, destination_mode AS destination
+FROM w WHERE previous_destination IS NOT NULL AND previous_destination <> destination_mode
+"""
+
+DARK_GAPS_SQL = f"""
+WITH t AS (SELECT ship_id, make_timestamp(year, month, day, hour, 0, 0) AS hour_start, latitude_mean, longitude_mean
+           FROM ({TANKER_HOURS_SQL})),
+w AS (SELECT *, lag(hour_start) OVER o AS gap_start, lag(latitude_mean) OVER o AS from_lat,
+        lag(longitude_mean) OVER o AS from_lon
+      FROM t WINDOW o AS (PARTITION BY ship_id ORDER BY hour_start))
+SELECT ship_id, gap_start, hour_start AS gap_end, date_diff('hour', gap_start, hour_start) AS gap_hours,
+  from_lat, from_lon, latitude_mean AS to_lat, longitude_mean AS to_lon,
+  sqrt((longitude_mean - from_lon) ^ 2 + (latitude_mean - from_lat) ^ 2) AS jump_degrees
+FROM w WHERE date_diff('hour', gap_start, hour_start) >= 6
+"""
+
+SHIP_TRACK_SQL = f"""
+SELECT ship_id, year, month, day, hour, latitude_mean, longitude_mean, name, ship_id_count, ship_id_count_static,
+  sog_mean, cog_median, destination_mode
+FROM ({TANKER_HOURS_SQL}) WHERE ship_id IN (SELECT ship_id FROM track_comment)
+ORDER BY ship_id, year, month, day, hour
+"""
