@@ -11,8 +11,8 @@ from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import ingest, raw
 from tidewatch.plans.pipeline import _stored, raw_positions, raw_statics
-from tidewatch.session import new_workspace, use_utc
-from tidewatch.sources.tables import read_parquet, read_table, write_table
+from tidewatch.session import jit_sized_codegen, new_workspace, use_utc
+from tidewatch.sources.tables import read_parquet, read_table, write_hour_partitions, write_table
 
 PERIOD_START = dt.datetime(2026, 2, 20, 0)
 PERIOD_LAST_HOUR = dt.datetime(2026, 3, 9, 23)
@@ -30,9 +30,9 @@ def ingest_positions(spark: SparkSession, root: str) -> DataFrame:
     """
     decoded = decoded_feed(spark, root)
     ws = new_workspace(spark, "ingest_positions")
-    write_table(ingest.rejects(decoded), f"{ws}/rejects")
-    pos = ingest.positions(decoded)
-    pos.write.mode("overwrite").partitionBy(*HOUR_COLS).parquet(f"{ws}/positions")
+    with jit_sized_codegen(spark):
+        write_table(ingest.rejects(decoded), f"{ws}/rejects")
+        write_hour_partitions(ingest.positions(decoded), f"{ws}/positions")
     return read_parquet(spark, f"{ws}/positions", sch.POSITIONS)
 
 
@@ -40,13 +40,15 @@ def ingest_static(spark: SparkSession, root: str) -> DataFrame:
     """Typed identity and voyage reports, written partitioned by hour."""
     decoded = decoded_feed(spark, root)
     ws = new_workspace(spark, "ingest_static")
-    ingest.statics(decoded).write.mode("overwrite").partitionBy(*HOUR_COLS).parquet(f"{ws}/statics")
+    with jit_sized_codegen(spark):
+        write_hour_partitions(ingest.statics(decoded), f"{ws}/statics")
     return read_parquet(spark, f"{ws}/statics", sch.STATICS)
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Frames that cannot be read as a report, with the reason, written to their own table."""
-    return _stored(ingest.rejects(decoded_feed(spark, root)), "feed_rejects", sch.REJECTS)
+    with jit_sized_codegen(spark):
+        return _stored(ingest.rejects(decoded_feed(spark, root)), "feed_rejects", sch.REJECTS)
 
 
 def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +66,9 @@ def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
     lat, lon = ingest.as_double(b.getField("Latitude")), ingest.as_double(b.getField("Longitude"))
     kinds = kinds.where((F.col("kind") == "static") | ingest.within_box(lat, lon)).drop("v")
     frames = read_table(spark, root, "ais_feed").select("msg_offset", "received_at")
-    return raw.late_report_hours(raw.late_frames(frames, kinds))
+    late = raw.late_report_hours(raw.late_frames(frames, kinds))
+    with jit_sized_codegen(spark):
+        return _stored(late, "late_report_hours", late.schema)
 
 
 def coverage_filter(spark: SparkSession, root: str) -> DataFrame:

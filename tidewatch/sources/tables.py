@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
+from tidewatch.session import use_utc
 
 
 def table_path(root: str, name: str) -> str:
@@ -22,6 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables under ``root`` with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(sch.TABLES[name]).parquet(table_path(root, name))
 
 
@@ -46,11 +48,13 @@ def read_hours(spark: SparkSession, path: str, schema, hours: DataFrame | None =
 def write_hour_partitions(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by hour.
 
-    Rows are clustered by hour first so each hour folder gets few files.  With
+    A rebalance on the hour columns clusters each hour's rows into few tasks,
+    so an hour folder gets few files, while adaptive execution splits an hour
+    too big for one task instead of sending it all to one writer.  With
     ``mode='overwrite'`` and dynamic partition overwrite on, only the hours
     present in ``df`` are replaced.
     """
-    (df.repartition(*HOUR_COLS)
+    (df.hint("rebalance", *HOUR_COLS)
        .write.mode(mode).partitionBy(*HOUR_COLS).parquet(path))
 
 
@@ -67,8 +71,7 @@ def replace_hour_partitions(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write a complete table to a new location (a full refresh)."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        df = df.repartition(*partition_by)
-        w = df.write.mode("overwrite").partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)

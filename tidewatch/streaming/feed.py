@@ -28,6 +28,7 @@ from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import ingest
 from tidewatch.plans import refresh
+from tidewatch.session import jit_sized_codegen
 from tidewatch.sources.tables import read_parquet
 
 Clock = Callable[[], dt.datetime]
@@ -60,12 +61,15 @@ def _sink(df: DataFrame, path: str, checkpoint: str, partition: bool, available_
 def start_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> list:
     """Start the three ingestion queries; returns them (await them to finish a catch-up run)."""
     decoded = ingest.decode(frames)
-    return [
-        _sink(ingest.positions(decoded), f"{out_dir}/positions", f"{checkpoint_dir}/positions", True,
-              available_now),
-        _sink(ingest.statics(decoded), f"{out_dir}/statics", f"{checkpoint_dir}/statics", True, available_now),
-        _sink(ingest.rejects(decoded), f"{out_dir}/rejects", f"{checkpoint_dir}/rejects", False, available_now),
-    ]
+    with jit_sized_codegen(frames.sparkSession):
+        return [
+            _sink(ingest.positions(decoded), f"{out_dir}/positions", f"{checkpoint_dir}/positions", True,
+                  available_now),
+            _sink(ingest.statics(decoded), f"{out_dir}/statics", f"{checkpoint_dir}/statics", True,
+                  available_now),
+            _sink(ingest.rejects(decoded), f"{out_dir}/rejects", f"{checkpoint_dir}/rejects", False,
+                  available_now),
+        ]
 
 
 def run_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
