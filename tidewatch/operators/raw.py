@@ -84,16 +84,17 @@ def repeated_rows(df: DataFrame, source: str) -> DataFrame:
             .select(F.lit(source).alias("source"), *HOUR_COLS, "hour_rows", "extra_rows", "ships"))
 
 
-def late_frames(frames: DataFrame, readable: DataFrame, blocks: int = 4096) -> DataFrame:
+def late_frames(frames: DataFrame, readable: DataFrame, block_width: int = 1_000_000) -> DataFrame:
     """Readable frames that landed after their hour had closed.
 
     A frame is late when an earlier-landed frame (smaller ``msg_offset``) was
     received at or after the end of the frame's own hour.  The running
     maximum of ``received_at`` in landing order is computed in two levels so
-    no single task sees the whole feed: offsets are cut into ``blocks`` ranges,
-    each block's maximum is a small table whose exclusive prefix maximum is
-    broadcast (its size is at most ``blocks`` rows), and within a block a window over
-    the block's own rows finishes the prefix.
+    no single task sees the whole feed: offsets are cut into ranges of
+    ``block_width`` offsets (so at most that many frames per block), each
+    block's maximum is one row of a small table whose exclusive prefix maximum
+    is broadcast (one row per block, about 16 bytes each), and within a block
+    a window over the block's own rows finishes the prefix.
 
     ``frames`` holds every landed frame (``msg_offset``, ``received_at``);
     ``readable`` holds the frames that gave a report, with ``msg_offset``,
@@ -102,7 +103,7 @@ def late_frames(frames: DataFrame, readable: DataFrame, blocks: int = 4096) -> D
     lo, hi = frames.agg(F.min("msg_offset"), F.max("msg_offset")).first()
     if lo is None:
         return readable.limit(0).withColumn("seen_before", F.lit(None).cast("timestamp"))
-    width = max(1, -(-(hi - lo + 1) // blocks))
+    width = max(1, int(block_width))
     with_block = frames.select("msg_offset", "received_at").withColumn(
         "block", F.floor((F.col("msg_offset") - F.lit(lo)) / F.lit(width)).cast("long"))
     block_max = with_block.groupBy("block").agg(F.max("received_at").alias("bmax"))
