@@ -19,6 +19,12 @@ CASES = [
     (pipeline.dark_gaps, pipeline_sql.DARK_GAPS_SQL, ["ship_id", "gap_end"], 0.0015),
     (fleet.ship_track, pipeline_sql.SHIP_TRACK_SQL, KEYS, 0.0011),
     (feed.hourly_traffic, feed_sql.HOURLY_TRAFFIC_SQL, H, 0.0),
+    (pipeline.hourly_positions_corrected, pipeline_sql.HOURLY_POSITIONS_CORRECTED_SQL, KEYS, 0.0),
+    (pipeline.ship_summary_corrected, pipeline_sql.SHIP_SUMMARY_CORRECTED_SQL, ["ship_id"], 0.0011),
+    (pipeline.tanker_hours_padded, pipeline_sql.TANKER_HOURS_PADDED_SQL, KEYS, 0.0011),
+    (pipeline.identity_changes, pipeline_sql.IDENTITY_CHANGES_SQL, ["ship_id"], 0.0),
+    (pipeline.hourly_resampled_tracks, pipeline_sql.HOURLY_RESAMPLED_TRACKS_SQL, ["ship_id", "hour_start"], 0.0011),
+    (fleet.watchlist_tracks, pipeline_sql.WATCHLIST_TRACKS_SQL, KEYS, 0.0011),
     (feed.repeated_raw_rows, feed_sql.REPEATED_RAW_ROWS_SQL, ["source", *H], 0.0),
     (fleet.save_annotations, feed_sql.SAVE_ANNOTATIONS_SQL, ["ship_id"], 0.0),
     (fleet.read_watchlists, feed_sql.READ_WATCHLISTS_SQL, ["list_name", "line_no"], 0.0),
@@ -32,7 +38,8 @@ def test_job_matches_sql(spark, sf001, job, sql, keys, rounded_tol):
 
 
 @pytest.mark.parametrize("job,sql", [(feed.coverage_filter, feed_sql.COVERAGE_FILTER_SQL),
-                                     (feed.closed_hour_positions, feed_sql.CLOSED_HOUR_POSITIONS_SQL)])
+                                     (feed.closed_hour_positions, feed_sql.CLOSED_HOUR_POSITIONS_SQL),
+                                     (feed.ship_raw_reports, pipeline_sql.SHIP_RAW_REPORTS_SQL)])
 def test_row_sets_match_sql(spark, sf001, job, sql):
     got = job(spark, sf001)
     con = duck(sf001)

@@ -224,3 +224,59 @@ SELECT ship_id, year, month, day, hour, latitude_mean, longitude_mean, name, shi
 FROM ({TANKER_HOURS_SQL}) WHERE ship_id IN (SELECT ship_id FROM track_comment)
 ORDER BY ship_id, year, month, day, hour
 """
+
+HOURLY_POSITIONS_CORRECTED_SQL = (
+    HOURLY_POSITIONS_SQL
+    .replace("CAST(median(m) AS DOUBLE) AS true_heading_isnot511_median",
+             "CAST(median(h) AS DOUBLE) AS true_heading_isnot511_median")
+    .replace("CAST(min(m) AS BIGINT) AS true_heading_isnot511_min, CAST(max(m) AS BIGINT) AS true_heading_isnot511_max",
+             "CAST(min(h) AS BIGINT) AS true_heading_isnot511_min, CAST(max(h) AS BIGINT) AS true_heading_isnot511_max")
+    .replace("stddev_samp(m) AS true_heading_isnot511_std, count(*) AS true_heading_is511_count",
+             "stddev_samp(h) AS true_heading_isnot511_std, "
+             "CAST(coalesce(count_if(true_heading = 511), 0) AS BIGINT) AS true_heading_is511_count")
+    .replace("CASE WHEN true_heading = 511 THEN 0 ELSE 1 END AS m FROM position_reports",
+             "CASE WHEN true_heading <> 511 THEN true_heading END AS h FROM position_reports")
+)
+
+SHIP_SUMMARY_CORRECTED_SQL = SHIP_SUMMARY_SQL.replace(HOURLY_POSITIONS_SQL, HOURLY_POSITIONS_CORRECTED_SQL)
+
+TANKER_HOURS_PADDED_SQL = f"""
+WITH p AS ({HOURLY_POSITIONS_SQL}), s AS ({HOURLY_STATICS_SQL})
+{_tanker_select(f"p LEFT JOIN s USING ({_KEYS})")}
+WHERE s.ship_id_count IS NOT NULL
+   OR (year, month, day, hour) NOT IN (SELECT (year, month, day, hour) FROM s)
+"""
+
+IDENTITY_CHANGES_SQL = f"""
+WITH s AS ({HOURLY_STATICS_SQL}),
+n AS (
+  SELECT ship_id, make_timestamp(year, month, day, hour, 0, 0) AS hs,
+    nullif(trim(regexp_replace(upper(name), '[@ ]+$', ''), ' '), '') AS n,
+    nullif(trim(regexp_replace(upper(callsign), '[@ ]+$', ''), ' '), '') AS c,
+    nullif(imo_number, 0) AS i
+  FROM s)
+SELECT ship_id, count(DISTINCT n) AS names, count(DISTINCT c) AS callsigns, count(DISTINCT i) AS imos,
+  min(hs) AS first_hour, max(hs) AS last_hour, arg_max(n, hs) FILTER (WHERE n IS NOT NULL) AS latest_name
+FROM n GROUP BY ship_id
+HAVING count(DISTINCT n) > 1 OR count(DISTINCT c) > 1 OR count(DISTINCT i) > 1
+"""
+
+HOURLY_RESAMPLED_TRACKS_SQL = f"""
+WITH t AS (SELECT ship_id, make_timestamp(year, month, day, hour, 0, 0) AS hs, latitude_mean, longitude_mean,
+             sog_mean, destination_mode FROM ({TANKER_HOURS_SQL})),
+span AS (SELECT ship_id, min(hs) AS lo, max(hs) AS hi FROM t GROUP BY ship_id),
+grid AS (SELECT ship_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour_start FROM span)
+SELECT g.ship_id, g.hour_start, t.ship_id IS NOT NULL AS present, t.latitude_mean, t.longitude_mean, t.sog_mean,
+  t.destination_mode
+FROM grid g LEFT JOIN t ON t.ship_id = g.ship_id AND t.hs = g.hour_start
+"""
+
+WATCHLIST_TRACKS_SQL = SHIP_TRACK_SQL.replace(
+    "WHERE ship_id IN (SELECT ship_id FROM track_comment)",
+    "WHERE ship_id IN (SELECT TRY_CAST(trim(string_split(line, ',')[2], ' ') AS BIGINT) FROM watchlist_lines "
+    "WHERE line_no > 1)")
+
+SHIP_RAW_REPORTS_SQL = """
+WITH top AS (SELECT ship_id FROM position_reports GROUP BY ship_id ORDER BY count(*) DESC, ship_id LIMIT 2)
+SELECT * FROM position_reports WHERE ship_id IN (SELECT ship_id FROM top) ORDER BY ship_id, time
+"""
