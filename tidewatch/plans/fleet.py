@@ -47,17 +47,25 @@ def filter_fleet(spark: SparkSession, root: str, predicate: Column | str | None
 def export_fleet_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the whole annotated fleet table, sorted by ship_id, as CSV with a header.
 
-    NULL is written as an empty field; text with commas, quotes or line breaks
-    is quoted (quotes doubled).  Returns the rows as read back from the file.
+    NULL is written as an empty field and an empty string as ``""``; text with
+    commas, quotes or line breaks is quoted (quotes doubled); surrounding
+    spaces are kept.  Returns the rows as read back from the file.
     The table has one row per tanker, so it is written as a single file.
     """
     path = path or new_workspace(spark, "export_fleet_csv")
     opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
     (_annotated(spark, root).orderBy("ship_id").coalesce(1)
      .write.mode("overwrite").options(**opts).csv(path))
+    # Reading back, a quoted empty field is an empty string and an unquoted one is NULL.
+    marker = "\u0001"
     schema = _annotated(spark, root).schema
-    return spark.read.schema(schema).options(**opts).option("multiLine", "true").csv(path).orderBy("ship_id")
+    back = (spark.read.schema(schema).options(**{**opts, "emptyValue": marker}).option("multiLine", "true")
+            .csv(path))
+    return back.select(*[
+        F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name) for f in schema.fields]).orderBy("ship_id")
 
 
 def save_annotations(spark: SparkSession, root: str) -> DataFrame:
