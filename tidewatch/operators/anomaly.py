@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import round3
 from tidewatch.operators import forest
+from tidewatch.session import checkpoint_root
 
 FEATURES = ["total_hours_avail", "max_time_gap", "destination_count", "true_heading_is511_count"]
 
@@ -95,6 +96,7 @@ def detect(features: DataFrame, cols: list[str], seed: int, trees: int = 100,
     ``per_feature`` the unrounded single-feature decision values behind the
     reasons.  Both are empty when no ship is flagged.
     """
+    checkpoint_root(features.sparkSession)
     scored = scores(features, cols, seed, trees, contamination).checkpoint()
     flagged = scored.withColumn("anomaly", round3(F.col("anomaly"))).where(F.col("anomaly") < 0).checkpoint()
     if flagged.isEmpty():
