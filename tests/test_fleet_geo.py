@@ -94,3 +94,15 @@ def test_point_in_polygon_matches_brute_force(spark):
         "i", inside_polygon(F.col("x"), F.col("y"), F.col("lons"), F.col("lats")).alias("inside")).collect()}
     assert got == {i: _even_odd(x, y, xs, ys) for i, (x, y) in enumerate(pts)}
     assert any(got.values()) and not all(got.values())
+
+
+def test_watchlist_files_read_with_line_numbers(spark, tmp_path):
+    from tidewatch.sources.watchlists import read_watchlist_files
+    # Invented watchlist file with a space before the id, three fields and trailing blank lines.
+    text = "name,ship_id,approx_date,destinations_info\nAlpha, 211000001,01.03.26,left A, dark\nBeta,211000002,soon\n\n\n"
+    (tmp_path / "lists").mkdir()
+    (tmp_path / "lists" / "watch.csv").write_text(text, encoding="utf-8")
+    got = {r.line_no: r for r in read_watchlist_files(spark, str(tmp_path / "lists" / "*.csv")).collect()}
+    assert sorted(got) == [2, 3]
+    assert (got[2].list_name, got[2].ship_id, got[2].destinations_info) == ("watch.csv", 211000001, "left A, dark")
+    assert got[3].destinations_info is None
