@@ -23,9 +23,18 @@ _DEFAULT_HUGE_METHOD_LIMIT = "65535"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Hour keys are UTC parts of timestamps, so the session must run in UTC."""
+    """Prepare the session for the jobs.
+
+    Hour keys are UTC parts of timestamps, so the session must run in UTC.
+    Whole-stage code generation is limited to methods the JIT can compile
+    (unless the session already sets its own limit): the wide aggregates and
+    decoding projections of these jobs otherwise run as interpreted bytecode.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT) == _DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)
 
 
 @contextmanager
