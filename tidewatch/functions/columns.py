@@ -6,7 +6,7 @@ whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,9 +79,11 @@ def top_modes(df: DataFrame, keys: list[str], cols: list[str], k: int = 3) -> Da
     and a group with none gets NULL.  Output columns are ``<col>_mode1`` ..
     ``<col>_mode<k>``.
 
-    The counts are computed first by ``(keys, column, value)`` with map-side
-    combining, so a busy group sends at most one row per distinct value
-    through the second shuffle, never its raw rows.
+    Counts are computed first by ``(keys, column, value)`` with map-side
+    combining; the ranking is a window ``row_number`` filtered to ``k``, which
+    Spark plans as a group limit on a sorted (spillable) partition.  A busy
+    group with very many distinct values (radio states change with nearly
+    every report) therefore never has its values collected in memory.
     """
     votes = (
         df.select(*keys, F.inline(F.array(*[
@@ -90,15 +92,21 @@ def top_modes(df: DataFrame, keys: list[str], cols: list[str], k: int = 3) -> Da
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "slot", "value").agg(F.count(F.lit(1)).alias("n"))
     )
-    ranked = votes.groupBy(*keys).agg(*[
-        F.array_sort(F.collect_list(F.when(F.col("slot") == i, F.struct(
-            (-F.col("n")).alias("neg_n"), F.col("value").alias("value"))))).alias(f"_r{i}")
-        for i in range(len(cols))
-    ])
+    w = Window.partitionBy(*keys, "slot").orderBy(F.col("n").desc(), F.col("value").asc())
+    top = votes.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+    picks = []
+    for i, _ in enumerate(cols):
+        picks.append(F.max(F.when(F.col("slot") == i, F.col("r"))).alias(f"_d{i}"))
+        for j in range(1, k + 1):
+            picks.append(F.max(F.when((F.col("slot") == i) & (F.col("r") == j), F.col("value"))).alias(f"_v{i}_{j}"))
+    ranked = top.groupBy(*keys).agg(*picks)
     out = []
     for i, c in enumerate(cols):
-        arr = F.col(f"_r{i}")
+        d = F.col(f"_d{i}")
         for j in range(1, k + 1):
-            pick = F.element_at(arr, F.least(F.lit(j), F.size(arr))).getField("value")
-            out.append(F.when(F.size(arr) > 0, pick).alias(f"{c}_mode{j}"))
+            # With d < j distinct values, rank j repeats the last one (rank d).
+            pick = F.when(d >= j, F.col(f"_v{i}_{j}"))
+            for last in range(j - 1, 0, -1):
+                pick = pick.when(d == last, F.col(f"_v{i}_{last}"))
+            out.append(pick.alias(f"{c}_mode{j}"))
     return ranked.select(*keys, *out)
