@@ -72,3 +72,20 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, restart):
     rejects = read_parquet(spark, f"{out}/rejects", sch.REJECTS)
     assert rejects.count() == 2 * ingest.rejects(ingest.decode(feed(spark))).count()
     assert rejects.select(F.countDistinct("msg_offset")).first()[0] == rejects.count()
+
+
+def test_stream_rollup_holds_open_hour_until_it_closes(spark, tmp_path):
+    from tests.test_ingest_raw import GOOD_POS, feed
+    landing, out, ckpt, state = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "state"))
+    clock = {"now": dt.datetime(2026, 2, 20, 10, 45)}
+    feed(spark, [(1, GOOD_POS), (2, GOOD_POS)], utc(2026, 2, 20, 10, 30)).write.parquet(f"{landing}/a")
+    stream.run_ingest(stream.feed_stream(spark, f"{landing}/*"), out, ckpt)
+    stream.start_rollups(spark, out, state, ckpt, clock=lambda: clock["now"]).awaitTermination()
+    assert stream._pending(spark, state) == [(2026, 2, 20, 10)]
+    feed(spark, [(3, GOOD_POS)], utc(2026, 2, 20, 11, 5)).write.parquet(f"{landing}/b")
+    stream.run_ingest(stream.feed_stream(spark, f"{landing}/*"), out, ckpt)
+    clock["now"] = dt.datetime(2026, 2, 20, 12, 10)
+    stream.start_rollups(spark, out, state, ckpt, clock=lambda: clock["now"]).awaitTermination()
+    rolled = read_parquet(spark, f"{state}/hourly_positions", sch.HOURLY_POSITIONS)
+    assert sorted((r.hour, r.ship_id_count) for r in rolled.collect()) == [(10, 2), (11, 1)]
+    assert stream._pending(spark, state) == []

@@ -33,7 +33,14 @@ def utc_lit(ts: dt.datetime):
     return F.lit(ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
-def _changed_hours(raw: DataFrame, rolled: DataFrame | None, boundary: dt.datetime) -> list[tuple]:
+def _changed_hours(raw: DataFrame, rolled: DataFrame | None, boundary: dt.datetime,
+                   candidates: list[tuple] | None = None) -> list[tuple]:
+    if candidates is not None:
+        if not candidates:
+            return []
+        sel = F.broadcast(_hours_frame(raw.sparkSession, sorted(candidates)))
+        raw = raw.join(sel, list(HOUR_COLS), "left_semi")
+        rolled = None if rolled is None else rolled.join(sel, list(HOUR_COLS), "left_semi")
     raw_n = raw.where(hour_before(boundary)).groupBy(*HOUR_COLS).agg(F.count(F.lit(1)).alias("raw_n"))
     if rolled is None:
         changed = raw_n
@@ -48,16 +55,19 @@ def _hours_frame(spark: SparkSession, hours: list[tuple]) -> DataFrame:
     return spark.createDataFrame(hours, "year bigint, month bigint, day bigint, hour bigint")
 
 
-def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: dt.datetime) -> list[tuple]:
+def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: dt.datetime,
+                   candidates: list[tuple] | None = None) -> list[tuple]:
     """Recompute the hours of one rollup table whose raw rows changed; returns those hours.
 
     The list of changed hours is one row per hour of the period, so it is
     collected and broadcast back as a semi join that selects the raw rows to
     roll up (and prunes raw hour folders when the raw table is partitioned).
+    With ``candidates`` only those hours are compared, so a run triggered by
+    new rows touches the hours they fall in, not the whole history.
     """
     spark = raw.sparkSession
     rolled = catalog.try_read(spark, rollup_path, schema)
-    hours = _changed_hours(raw, rolled, boundary)
+    hours = _changed_hours(raw, rolled, boundary, candidates)
     if hours:
         selected = raw.join(F.broadcast(_hours_frame(spark, hours)), list(HOUR_COLS), "left_semi")
         replace_hour_partitions(rollup(selected), rollup_path)
@@ -65,18 +75,19 @@ def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: d
 
 
 def refresh_hours(positions: DataFrame, statics: DataFrame, state_dir: str,
-                  as_of: dt.datetime = END_OF_PERIOD) -> set[tuple]:
+                  as_of: dt.datetime = END_OF_PERIOD, candidates: list[tuple] | None = None) -> set[tuple]:
     """Bring ``<state_dir>/hourly_positions`` and ``hourly_statics`` up to date as of ``as_of``.
 
     An hour is closed when it starts before the hour containing ``as_of``;
-    open hours are held back and picked up by a later run.  Returns the hours
-    recomputed in either table.
+    open hours are held back and picked up by a later run.  ``candidates``
+    limits the comparison to those hours (None compares every hour).  Returns
+    the hours recomputed in either table.
     """
     boundary = truncate_hour(as_of)
     changed = set(refresh_rollup(positions, f"{state_dir}/hourly_positions", sch.HOURLY_POSITIONS,
-                                 hourly.hourly_positions, boundary))
+                                 hourly.hourly_positions, boundary, candidates))
     changed |= set(refresh_rollup(statics, f"{state_dir}/hourly_statics", sch.HOURLY_STATICS,
-                                  hourly.hourly_statics, boundary))
+                                  hourly.hourly_statics, boundary, candidates))
     return changed
 
 

@@ -8,10 +8,11 @@ point and restarted from its checkpoint neither loses nor repeats a frame.
 Frames that land late are ordinary rows of a later micro-batch.
 
 The rollups follow the raw sinks as a second stream.  Each of its
-micro-batches runs :func:`tidewatch.plans.refresh.refresh_hours` over the raw
-sinks: hours that closed (by the clock) and whose raw row count changed are
-recomputed from their raw rows and their partitions replaced, so a late
-frame updates its hour instead of being dropped, and reruns are idempotent.
+micro-batches runs :func:`tidewatch.plans.refresh.refresh_hours` for the
+hours its new raw rows fall in, plus hours held back as open before: hours
+that closed (by the clock) and whose raw row count changed are recomputed
+from their raw rows and their partitions replaced, so a late frame updates
+its hour instead of being dropped, and reruns are idempotent.
 Keeping medians and modes exact this way needs no unbounded streaming state:
 the raw sink is the state.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import ingest
+from tidewatch.operators.raw import truncate_hour
 from tidewatch.plans import refresh
 from tidewatch.session import jit_sized_codegen
 from tidewatch.sources.tables import read_parquet
@@ -99,16 +101,38 @@ def start_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_
                             .select(*HOUR_COLS)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Hours of the new raw rows, plus hours held back as still open before.
+        now = clock()
+        touched = {tuple(r) for r in batch.select(*HOUR_COLS).distinct().collect()}
+        candidates = touched | set(_pending(spark, state_dir))
         pos, stat = raw_sinks(spark, out_dir)
-        hours = refresh.refresh_hours(pos, stat, state_dir, clock())
+        hours = refresh.refresh_hours(pos, stat, state_dir, now, sorted(candidates))
         if tanker_hours_path is not None:
             refresh.refresh_tanker_hours(spark, state_dir, hours, tanker_hours_path)
+        boundary = truncate_hour(now)
+        still_open = [h for h in candidates if dt.datetime(*h) >= boundary]
+        _save_pending(spark, state_dir, still_open)
 
     w = changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
     return w.start()
 
 
+_PENDING = "year bigint, month bigint, day bigint, hour bigint"
+
+
+def _pending(spark: SparkSession, state_dir: str) -> list[tuple]:
+    """Hours that had raw rows but were still open at the last rollup batch."""
+    from tidewatch.sources import catalog
+    df = catalog.try_read(spark, f"{state_dir}/_pending_hours", _PENDING)
+    return [] if df is None else [tuple(r) for r in df.collect()]
+
+
+def _save_pending(spark: SparkSession, state_dir: str, hours: list[tuple]) -> None:
+    spark.createDataFrame(hours, _PENDING).coalesce(1).write.mode("overwrite").parquet(
+        f"{state_dir}/_pending_hours")
+
+
 def run_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str,
                 clock: Clock = utc_now, tanker_hours_path: str | None = None) -> None:
     start_rollups(spark, out_dir, state_dir, checkpoint_dir, clock, tanker_hours_path).awaitTermination()
