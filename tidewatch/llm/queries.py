@@ -15,6 +15,8 @@ from tidewatch.llm import (
     packing,
     passage_quality,
     personal_data,
+    repeated_passages,
+    token_matrices,
     toxicity,
 )
 from tidewatch.llm.tables import fold_of, read_corpus
@@ -77,3 +79,14 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack_documents(read_corpus(spark, root), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the digest of what is left."""
+    return repeated_passages.remove_repeated_text(read_corpus(spark, root)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_token_matrices(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as rows of 1024 token ids, with segment lengths and positions."""
+    return token_matrices.token_matrices(read_corpus(spark, root), tokenizer_dir or os.environ["TOKENIZER_DIR"])
