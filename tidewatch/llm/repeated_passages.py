@@ -5,7 +5,7 @@ else, in the same document or another.  Texts are compared as UTF-8 bytes.
 
 1. Anchors: in every stretch of ``SPAN`` bytes the ``GRAM``-byte piece with the
    smallest hash is an anchor.  Equal stretches have equal anchors at the same
-   place, so repeated passages always meet under an anchor (about one in 150
+   place, so repeated passages always meet under an anchor (about one in 100
    bytes).
 2. Contexts: all that a stretch around the anchor can contain.  Equal contexts
    are counted before they are shuffled; a context that occurs twice is
@@ -25,7 +25,8 @@ is long enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -37,13 +38,14 @@ from tidewatch.llm.suffixes import BASE, powers, repeated_around
 from tidewatch.llm.tables import stored
 
 SPAN = 400
-GRAM = 100
+GRAM = 150
 LEFT = SPAN - GRAM
-MAX_GROUP = 2_000
+MAX_GROUP = 25_000
 _SEGMENT = 1 << 20
+_CHUNK = 10_000
 _INVERSE = pow(BASE, -1, 1 << 64)
 ANCHORS = "doc_id long, version long, at int, anchor long, context long, before int, after int"
-CUT = "array<struct<anchor: long, context: long, at: int, before: int, bytes: binary>>"
+CUT = "doc_id long, version long, anchor long, context long, size long, at int, before int, bytes binary"
 STRETCHES = "array<struct<lead: int, content: binary>>"
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
 REACH = "anchor long, context long, before int, after int"
@@ -89,41 +91,53 @@ def _signed(data: bytes) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(data), "little", signed=True)
 
 
+def _frames(rows: Iterator[tuple], schema: str) -> Iterator[pd.DataFrame]:
+    """Rows as data frames of bounded size."""
+    columns = [c.split()[0] for c in schema.split(", ")]
+    while chunk := list(islice(rows, _CHUNK)):
+        yield pd.DataFrame(chunk, columns=columns)
+
+
 def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
-            data = (text or "").encode()
-            for p in anchors_of(data):
-                before, after = min(p, LEFT), min(len(data) - p, SPAN)
-                rows.append((doc_id, version, p, _signed(data[p:p + GRAM]),
-                             _signed(b"%d " % before + data[p - before:p + after]), before, after))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in ANCHORS.split(", ")])
-
-
-def _cut_contexts(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    def rows():
+        for batch in batches:
+            for doc_id, version, text in zip(batch["doc_id"].astype("object"), batch["version"], batch["text"]):
+                data = text.encode()
+                for p in anchors_of(data):
+                    before, after = min(p, LEFT), min(len(data) - p, SPAN)
+                    yield (doc_id, version, p, _signed(data[p:p + GRAM]),
+                           _signed(b"%d " % before + data[p - before:p + after]), before, after)
+
+    return _frames(rows(), ANCHORS)
+
+
+def _cut_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted contexts of each text."""
 
-    def of(text, places):
-        data = text.encode()
-        return [{"anchor": w["anchor"], "context": w["context"], "at": w["at"], "before": w["before"],
-                 "bytes": data[w["at"] - w["before"]:w["at"] + w["after"]]} for w in places]
+    def rows():
+        for batch in batches:
+            for doc_id, version, text, wanted in zip(batch["doc_id"].astype("object"), batch["version"],
+                                                     batch["text"], batch["wanted"]):
+                data = text.encode()
+                for w in wanted:
+                    yield (doc_id, version, w["anchor"], w["context"], w["size"], w["at"], w["before"],
+                           data[w["at"] - w["before"]:w["at"] + w["after"]])
 
-    return pd.Series([of(t, w) for t, w in zip(texts, wanted)])
+    return _frames(rows(), CUT)
 
 
 def _sorted_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reach of every context; rows come ordered by anchor."""
-    rows = (r for batch in batches for r in batch[["anchor", "context", "before", "bytes"]].itertuples(index=False))
-    out = []
-    for anchor, group in groupby(rows, key=lambda r: r.anchor):
-        group = list(group)
-        reach = repeated_around([bytes(r.bytes) for r in group], [r.before for r in group], SPAN)
-        out += [(anchor, r.context, *x) for r, x in zip(group, reach) if x[1]]
-        if len(out) > 10_000:
-            yield pd.DataFrame(out, columns=["anchor", "context", "before", "after"])
-            out = []
-    yield pd.DataFrame(out, columns=["anchor", "context", "before", "after"])
+
+    def rows():
+        contexts = (r for batch in batches for r in zip(batch["anchor"], batch["context"], batch["before"], batch["bytes"]))
+        for anchor, group in groupby(contexts, key=itemgetter(0)):
+            _, names, befores, data = zip(*group)
+            for name, (before, after) in zip(names, repeated_around(list(map(bytes, data)), list(befores), SPAN)):
+                if after:
+                    yield anchor, name, before, after
+
+    return _frames(rows(), REACH)
 
 
 def _stretches(contexts: pd.Series, befores: pd.Series) -> pd.Series:
@@ -136,7 +150,7 @@ def _counted_groups(contexts: DataFrame) -> DataFrame:
     """Reach of every context, from the number of places where each of its stretches starts."""
     found = contexts.select("anchor", "context", "doc_id", "version", "at",
                             F.explode(F.pandas_udf(_stretches, STRETCHES)("bytes", "before")).alias("s"))
-    place = F.struct("doc_id", "version", (F.col("at") - F.col("s.lead")).alias("start"))
+    place = F.xxhash64("doc_id", "version", F.col("at") - F.col("s.lead"))
     content = F.col("s.content").alias("content")
     repeated = found.groupBy(content).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
     return (found.select("anchor", "context", "s.lead", content).join(repeated, "content", "left_semi")
@@ -151,20 +165,15 @@ def repeated_spans(texts: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     the text that tells rows with the same doc_id apart.
     """
     anchors = stored(texts.mapInPandas(_anchor_rows, ANCHORS), "repeated_text")
+    place = ("doc_id", "version", "at", "before", "after")
     contexts = stored(anchors.groupBy("anchor", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "version", "at", "before", "after")).alias("first")),
-        "repeated_text")
-    whole = contexts.where("n > 1").select("anchor", "context", "first.before", "first.after")
+        F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in place)), "repeated_text")
+    whole = contexts.where("n > 1").select("anchor", "context", "before", "after")
     unsettled = (contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("size"), F.min("n").alias("fewest"))
                  .where("size > 1 and fewest = 1").select("anchor", "size"))
-    wanted = (contexts.join(unsettled, "anchor").groupBy("first.doc_id", "first.version")
-              .agg(F.collect_list(F.struct("anchor", "context", "first.at", "first.before", "first.after", "size"))
-                   .alias("wanted")))
-    cut = (texts.join(wanted, ["doc_id", "version"])
-           .select("doc_id", "version", F.explode(F.arrays_zip(F.pandas_udf(_cut_contexts, CUT)("text", "wanted").alias("c"),
-                                                               F.col("wanted.size").alias("size"))).alias("x"))
-           .select("doc_id", "version", "x.c.*", "x.size"))
-    cut = stored(cut, "repeated_text")
+    wanted = (contexts.join(unsettled, "anchor").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("anchor", "context", "size", "at", "before", "after")).alias("wanted")))
+    cut = stored(texts.join(wanted, ["doc_id", "version"]).mapInPandas(_cut_contexts, CUT), "repeated_text")
     sorted_reach = (cut.where(F.col("size") <= max_group).repartition("anchor").sortWithinPartitions("anchor")
                     .mapInPandas(_sorted_groups, REACH))
     reach = (whole.where(F.col("before") + F.col("after") >= SPAN).union(sorted_reach)
