@@ -103,11 +103,20 @@ def decoded_bytes(ids: Column | str, tokenizer_dir: str) -> Column:
     return decoded(ids)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
-
-    @F.pandas_udf("string")
-    def digest(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda ids: hashlib.sha256(np.asarray(ids, dtype="<u4").tobytes()).hexdigest())
-
-    return digest(ids)
+def round_trip(text: Column | str, tokenizer_dir: str) -> Column:
+    """Number of a text's token ids, their SHA-256 and that of the bytes they decode to.
+
+    Ids are hashed as little-endian unsigned 32-bit integers.  Only one text's
+    ids are held at a time.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        bpe, rows = encoding(tokenizer_dir), []
+        for t in texts:
+            ids = encode(t or "", bpe)
+            rows.append((len(ids), hashlib.sha256(np.array(ids, dtype="<u4")).hexdigest(),
+                         hashlib.sha256(decode(ids, bpe)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return checked(text)

@@ -55,10 +55,8 @@ def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoded = read_corpus(spark, root).select("doc_id", byte_bpe.token_ids("text", folder).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          byte_bpe.ids_digest("ids").alias("ids_sha256"),
-                          F.sha2(byte_bpe.decoded_bytes("ids", folder), 256).alias("decoded_sha256"))
+    return read_corpus(spark, root).select("doc_id", byte_bpe.round_trip("text", folder).alias("r")).select(
+        "doc_id", "r.*")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
