@@ -67,11 +67,15 @@ def default_watch_predicate() -> Column:
     return ~blank("track") | (compare("black_sea", ">", 0) & compare("max_time_gap", ">=", 6))
 
 
-def filter_fleet(fleet: DataFrame, predicate: Column | str | None) -> DataFrame:
-    """Rows meeting the predicate (a Column or a SQL condition); none keeps every row."""
-    if predicate is None or (isinstance(predicate, str) and not predicate.strip()):
-        return fleet
-    return fleet.where(predicate)
+def filter_fleet(fleet: DataFrame, predicate: Column | None) -> DataFrame:
+    """Rows meeting the predicate, built from the tests above; none keeps every row.
+
+    SQL text is not accepted: there a test on NULL is neither true nor false, so
+    its negation would drop rows that these tests keep.
+    """
+    if isinstance(predicate, str):
+        raise TypeError("build the predicate with compare, contains, date_prefix and blank")
+    return fleet if predicate is None else fleet.where(predicate)
 
 
 def sort_fleet(fleet: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
@@ -87,7 +91,7 @@ def page(fleet: DataFrame, n: int, size: int = PAGE_SIZE) -> DataFrame:
     return fleet.offset(n * size).limit(size) if n else fleet.limit(size)
 
 
-def fleet_table(summary: DataFrame, annotations: DataFrame, predicate: Column | str | None = None,
+def fleet_table(summary: DataFrame, annotations: DataFrame, predicate: Column | None = None,
                 sort: Sequence[tuple[str, bool]] = (("max_time_gap", False),), page_no: int = 0,
                 page_size: int = PAGE_SIZE) -> DataFrame:
     """Annotated summary, filtered, sorted and paged."""
@@ -95,14 +99,19 @@ def fleet_table(summary: DataFrame, annotations: DataFrame, predicate: Column |
     return page(sort_fleet(fleet, sort), page_no, page_size)
 
 
-def ship_track(tanker_hours: DataFrame, ship_ids: DataFrame) -> DataFrame:
-    """Hourly track rows of the ships in ``ship_ids`` (a DataFrame with ``ship_id``), in time order.
+def ship_track(tanker_hours: DataFrame, ship_ids: DataFrame | Sequence[int]) -> DataFrame:
+    """Hourly track rows of the ships in ``ship_ids``, in time order.
 
-    A semi join keeps each track row once however often its id is listed.
+    Given ids become a filter that reaches the scan of a stored table.  A
+    DataFrame with ``ship_id`` is semi-joined, which keeps each track row once
+    however often its id is listed.
     """
-    ids = ship_ids.select("ship_id").where(F.col("ship_id").isNotNull())
-    return (tanker_hours.join(ids, "ship_id", "left_semi").select(*TRACK_COLS)
-            .orderBy("ship_id", *HOUR_COLS))
+    if isinstance(ship_ids, DataFrame):
+        ids = ship_ids.select("ship_id").where(F.col("ship_id").isNotNull())
+        found = tanker_hours.join(ids, "ship_id", "left_semi")
+    else:
+        found = tanker_hours.where(F.col("ship_id").isin(*map(int, ship_ids)))
+    return found.select(*TRACK_COLS).orderBy("ship_id", *HOUR_COLS)
 
 
 def apply_edits(annotations: DataFrame, edits: DataFrame) -> DataFrame:

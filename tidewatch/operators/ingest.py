@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.session import session_setting
 from tidewatch import schemas as sch
 from tidewatch.functions.columns import hour_key
 
@@ -71,8 +72,10 @@ def decode(feed: DataFrame) -> DataFrame:
     mt = F.when(F.schema_of_variant(mt_raw) == "STRING", F.try_variant_get(v, "$.MessageType", "string"))
     pos_body = F.try_variant_get(v, f"$.Message.{POSITION_REPORT}", _struct_of(_POSITION_FIELDS))
     static_body = F.try_variant_get(v, f"$.Message.{SHIP_STATIC_DATA}", _struct_of(_STATIC_FIELDS))
-    df = feed.select("msg_offset", "received_at", "payload", v.alias("v"))
-    df = df.select("*", is_object.alias("_obj"), mt.alias("message_type"))
+    # The parser takes this setting when the plan is analysed; of a repeated key the last value counts.
+    with session_setting(feed.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        df = feed.select("msg_offset", "received_at", "payload", v.alias("v"))
+        df = df.select("*", is_object.alias("_obj"), mt.alias("message_type"))
     uid_pos = as_long(pos_body.getField("UserID"))
     uid_static = as_long(static_body.getField("UserID"))
     bad_body = (((F.col("message_type") == POSITION_REPORT) & uid_pos.isNull())

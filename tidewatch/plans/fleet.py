@@ -12,8 +12,10 @@ from tidewatch import schemas as sch
 from tidewatch.functions.columns import hour_start
 from tidewatch.functions.geo import box_geojson, inside_polygon, polygon_geojson
 from tidewatch.operators import fleet
+from tidewatch.plans import refresh
 from tidewatch.plans.pipeline import raw_positions, summary_frame, tanker_hour_frame
 from tidewatch.session import new_workspace, use_utc
+from tidewatch.sources import catalog
 from tidewatch.sources.tables import read_parquet, read_table
 from tidewatch.sources.watchlists import parse_watchlists
 
@@ -21,19 +23,58 @@ from tidewatch.sources.watchlists import parse_watchlists
 AREA_CELL_DEGREES = 1.0
 
 
-def _annotated(spark: SparkSession, root: str) -> DataFrame:
-    return fleet.with_annotations(summary_frame(spark, root), read_table(spark, root, "track_comment"))
+def _stored_or(build, spark: SparkSession, root: str, state_dir: str | None, table: str, schema) -> DataFrame:
+    """The version of ``table`` published under ``state_dir``, or else what ``build`` makes from the raw tables."""
+    found = None if state_dir is None else catalog.read_current(spark, state_dir, table, schema)
+    return build(spark, root) if found is None else found
 
 
-def fleet_table(spark: SparkSession, root: str, predicate: Column | str | None = None,
-                sort: Sequence[tuple[str, bool]] = (("max_time_gap", False),), page_no: int = 0) -> DataFrame:
-    """One page (25 rows) of the annotated fleet table, filtered and sorted."""
+def _summary(spark: SparkSession, root: str, state_dir: str | None) -> DataFrame:
+    return _stored_or(summary_frame, spark, root, state_dir, "ship_summary", sch.SHIP_SUMMARY)
+
+
+def _annotations(spark: SparkSession, root: str, state_dir: str | None) -> DataFrame:
+    raw = lambda spark, root: read_table(spark, root, "track_comment")
+    return _stored_or(raw, spark, root, state_dir, "track_comment", sch.ANNOTATIONS)
+
+
+def _annotated(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    return fleet.with_annotations(_summary(spark, root, state_dir), _annotations(spark, root, state_dir))
+
+
+def fleet_table(spark: SparkSession, root: str, predicate: Column | None = None,
+                sort: Sequence[tuple[str, bool]] = (("max_time_gap", False),), page_no: int = 0,
+                state_dir: str | None = None) -> DataFrame:
+    """One page (25 rows) of the annotated fleet table, filtered and sorted.
+
+    With ``state_dir`` the summary and annotations published there are read, as
+    :func:`tidewatch.plans.refresh.batch_cycle` and :func:`publish_annotations`
+    leave them; without it they are computed from the raw tables.
+    """
     use_utc(spark)
-    return fleet.fleet_table(summary_frame(spark, root), read_table(spark, root, "track_comment"),
+    return fleet.fleet_table(_summary(spark, root, state_dir), _annotations(spark, root, state_dir),
                              predicate, sort, page_no)
 
 
-def filter_fleet(spark: SparkSession, root: str, predicate: Column | str | None = None) -> DataFrame:
+def publish_annotations(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Apply the annotation edits, publish the result, and return the whole fleet with it.
+
+    The previous snapshot stays current until the new one is complete.  Without
+    a published ship summary under ``state_dir`` the batch cycle runs first.
+    """
+    use_utc(spark)
+    state_dir = state_dir or new_workspace(spark, "batch_state")
+    if catalog.current(spark, state_dir, "ship_summary") is None:
+        refresh.hourly_batch_cycle(spark, root, state_dir)
+    path = catalog.new_version_path(state_dir, "track_comment")
+    fleet.apply_edits(_annotations(spark, root, state_dir), read_table(spark, root, "annotation_edits")
+                      ).write.parquet(path)
+    catalog.publish(spark, state_dir, "track_comment", path, refresh.utc_now())
+    return _annotated(spark, root, state_dir)
+
+
+def filter_fleet(spark: SparkSession, root: str, predicate: Column | None = None,
+                 state_dir: str | None = None) -> DataFrame:
     """Every annotated fleet row meeting the predicate, ordered by ship_id.
 
     The default keeps labelled ships and inland-sea ships that went quiet for
@@ -41,7 +82,7 @@ def filter_fleet(spark: SparkSession, root: str, predicate: Column | str | None
     """
     if predicate is None:
         predicate = fleet.default_watch_predicate()
-    return fleet.filter_fleet(_annotated(spark, root), predicate).orderBy("ship_id")
+    return fleet.filter_fleet(_annotated(spark, root, state_dir), predicate).orderBy("ship_id")
 
 
 def export_fleet_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -78,13 +119,14 @@ def save_annotations(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet(spark, path, sch.ANNOTATIONS)
 
 
-def ship_track(spark: SparkSession, root: str, ship_ids: Sequence[int] | None = None) -> DataFrame:
-    """Hourly tracks of chosen tankers; by default the annotated ships."""
-    if ship_ids is None:
-        ids = read_table(spark, root, "track_comment").select("ship_id")
-    else:
-        ids = spark.createDataFrame([(int(i),) for i in ship_ids], "ship_id bigint")
-    return fleet.ship_track(tanker_hour_frame(spark, root), ids)
+def ship_track(spark: SparkSession, root: str, ship_ids: Sequence[int] | None = None,
+               state_dir: str | None = None) -> DataFrame:
+    """Hourly tracks of chosen tankers; by default the annotated ships.
+
+    With ``state_dir`` the published tanker-hours are read instead of the raw tables.
+    """
+    hours = _stored_or(tanker_hour_frame, spark, root, state_dir, "tanker_hours", sch.TANKER_HOURS)
+    return fleet.ship_track(hours, _annotations(spark, root, state_dir) if ship_ids is None else ship_ids)
 
 
 def read_watchlists(spark: SparkSession, root: str) -> DataFrame:

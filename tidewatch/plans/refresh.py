@@ -22,7 +22,7 @@ from tidewatch import schemas as sch
 from tidewatch.operators import anomaly, hourly, summary, tanker
 from tidewatch.operators.raw import hour_before, truncate_hour
 from tidewatch.sources import catalog
-from tidewatch.sources.tables import read_parquet, replace_hour_partitions, write_table
+from tidewatch.sources.tables import read_hours, read_parquet, replace_hour_partitions, write_table
 
 END_OF_PERIOD = dt.datetime(2026, 3, 10, 0)
 FIRST_CYCLE = dt.datetime(2026, 2, 20, 1)
@@ -55,6 +55,14 @@ def _hours_frame(spark: SparkSession, hours: list[tuple]) -> DataFrame:
     return spark.createDataFrame(hours, "year bigint, month bigint, day bigint, hour bigint")
 
 
+def _rolled(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    return None if catalog.try_read(spark, path, schema) is None else read_hours(spark, path, schema)
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: dt.datetime,
                    candidates: list[tuple] | None = None) -> list[tuple]:
     """Recompute the hours of one rollup table whose raw rows changed; returns those hours.
@@ -66,24 +74,24 @@ def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: d
     new rows touches the hours they fall in, not the whole history.
     """
     spark = raw.sparkSession
-    rolled = catalog.try_read(spark, rollup_path, schema)
+    rolled = _rolled(spark, rollup_path, schema)
     hours = _changed_hours(raw, rolled, boundary, candidates)
     if hours:
         selected = raw.join(F.broadcast(_hours_frame(spark, hours)), list(HOUR_COLS), "left_semi")
-        replace_hour_partitions(rollup(selected), rollup_path)
+        replace_hour_partitions(rollup(selected), rollup_path, hours)
     return hours
 
 
 def refresh_hours(positions: DataFrame, statics: DataFrame, state_dir: str,
-                  as_of: dt.datetime = END_OF_PERIOD, candidates: list[tuple] | None = None) -> set[tuple]:
-    """Bring ``<state_dir>/hourly_positions`` and ``hourly_statics`` up to date as of ``as_of``.
+                  as_of: dt.datetime | None = None, candidates: list[tuple] | None = None) -> set[tuple]:
+    """Bring ``<state_dir>/hourly_positions`` and ``hourly_statics`` up to date as of ``as_of`` (now by default).
 
     An hour is closed when it starts before the hour containing ``as_of``;
     open hours are held back and picked up by a later run.  ``candidates``
     limits the comparison to those hours (None compares every hour).  Returns
     the hours recomputed in either table.
     """
-    boundary = truncate_hour(as_of)
+    boundary = truncate_hour(as_of or utc_now())
     changed = set(refresh_rollup(positions, f"{state_dir}/hourly_positions", sch.HOURLY_POSITIONS,
                                  hourly.hourly_positions, boundary, candidates))
     changed |= set(refresh_rollup(statics, f"{state_dir}/hourly_statics", sch.HOURLY_STATICS,
@@ -92,29 +100,33 @@ def refresh_hours(positions: DataFrame, statics: DataFrame, state_dir: str,
 
 
 def rollups(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
-    return (catalog.try_read(spark, f"{state_dir}/hourly_positions", sch.HOURLY_POSITIONS),
-            catalog.try_read(spark, f"{state_dir}/hourly_statics", sch.HOURLY_STATICS))
+    return (_rolled(spark, f"{state_dir}/hourly_positions", sch.HOURLY_POSITIONS),
+            _rolled(spark, f"{state_dir}/hourly_statics", sch.HOURLY_STATICS))
 
 
 def refresh_tanker_hours(spark: SparkSession, state_dir: str, hours: set[tuple], out_path: str) -> None:
-    """Recompute the tanker-hour partitions of ``hours`` from the stored rollups."""
+    """Recompute the tanker-hour partitions of ``hours`` from the stored rollups.
+
+    An hour left without tankers becomes empty.  Running it again for the same
+    hours changes nothing.
+    """
     pos, stat = rollups(spark, state_dir)
     if not hours or pos is None or stat is None:
         return
     sel = F.broadcast(_hours_frame(spark, sorted(hours)))
     th = tanker.tanker_hours(pos.join(sel, list(HOUR_COLS), "left_semi"),
                              stat.join(sel, list(HOUR_COLS), "left_semi"))
-    replace_hour_partitions(th, out_path)
+    replace_hour_partitions(th, out_path, sorted(hours))
 
 
 def batch_cycle(positions: DataFrame, statics: DataFrame, state_dir: str,
-                as_of: dt.datetime = END_OF_PERIOD, seed: int = 42) -> DataFrame:
+                as_of: dt.datetime | None = None, seed: int = 42) -> DataFrame:
     """One scheduled run: refresh the rollups, then rebuild tanker-hours, summary and anomalies.
 
     Each rebuilt table is written to a new folder and published only when
     complete (see :mod:`tidewatch.sources.catalog`).  Returns the new summary.
     """
-    spark = positions.sparkSession
+    spark, as_of = positions.sparkSession, as_of or utc_now()
     refresh_hours(positions, statics, state_dir, as_of)
     pos, stat = rollups(spark, state_dir)
     th_path = catalog.new_version_path(state_dir, "tanker_hours")

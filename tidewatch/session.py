@@ -19,40 +19,36 @@ from pyspark.sql import SparkSession
 # code for wide decoding projections and aggregates exceeds that, and then runs
 # interpreted, several times slower than Spark's non-fused operators.
 HUGE_METHOD_LIMIT = "8000"
-_DEFAULT_HUGE_METHOD_LIMIT = "65535"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Prepare the session for the jobs.
-
-    Hour keys are UTC parts of timestamps, so the session must run in UTC.
-    Whole-stage code generation is limited to methods the JIT can compile
-    (unless the session already sets its own limit): the wide aggregates and
-    decoding projections of these jobs otherwise run as interpreted bytecode.
-    """
+    """Hour keys are UTC parts of timestamps, so the session must run in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    key = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT) == _DEFAULT_HUGE_METHOD_LIMIT:
-        spark.conf.set(key, HUGE_METHOD_LIMIT)
 
 
 @contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Within the block the session has this setting; afterwards it has its own again."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def jit_sized_codegen(spark: SparkSession):
     """Within the block, fuse only operators whose generated methods the JIT can compile.
 
     Used around actions that decode feed frames: their wide projections of
     VARIANT lookups generate methods above the JIT limit, which then run
     interpreted; the unfused operators are several times faster there.
-    Aggregation-heavy jobs keep the default, where fusing pays off.
     """
-    key = "spark.sql.codegen.hugeMethodLimit"
-    prev = spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT)
-    spark.conf.set(key, HUGE_METHOD_LIMIT)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, prev)
+    return session_setting(spark, "spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.sources.tables import read_parquet
+
 _PUBLISHED = "table string, seq bigint, path string, as_of timestamp"
 _RUNS = "job string, as_of timestamp, finished_at timestamp"
 
@@ -30,7 +32,9 @@ def try_read(spark: SparkSession, path: str, schema) -> DataFrame | None:
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -38,6 +42,12 @@ def new_version_path(state_dir: str, table: str) -> str:
     return f"{state_dir}/{table}/v-{uuid.uuid4().hex}"
 
 
+def read_current(spark: SparkSession, state_dir: str, table: str, schema) -> DataFrame | None:
+    """The latest published version of ``table``, or None."""
+    path = current(spark, state_dir, table)
+    return None if path is None else read_parquet(spark, path, schema)
+
+
 def publish(spark: SparkSession, state_dir: str, table: str, path: str, as_of: dt.datetime) -> None:
     """Make ``path`` (completely written) the current version of ``table``."""
     log = try_read(spark, f"{state_dir}/_published", _PUBLISHED)

@@ -33,16 +33,9 @@ def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
-def read_hours(spark: SparkSession, path: str, schema, hours: DataFrame | None = None) -> DataFrame:
-    """Read an hour-partitioned dataset, optionally only the hours in ``hours``.
-
-    ``hours`` is a small DataFrame of hour keys; a semi join on the partition
-    columns lets dynamic partition pruning skip the other hour folders.
-    """
-    df = read_parquet(spark, path, schema)
-    if hours is not None:
-        df = df.join(F.broadcast(hours.select(*HOUR_COLS).distinct()), list(HOUR_COLS), "left_semi")
-    return df
+def read_hours(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a dataset kept by :func:`replace_hour_partitions`, without its markers of empty hours."""
+    return read_parquet(spark, path, schema).where(F.col("ship_id").isNotNull())
 
 
 def write_hour_partitions(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -58,8 +51,15 @@ def write_hour_partitions(df: DataFrame, path: str, mode: str = "overwrite") ->
        .write.mode(mode).partitionBy(*HOUR_COLS).parquet(path))
 
 
-def replace_hour_partitions(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the hour partitions present in ``df``, keeping the rest."""
+def replace_hour_partitions(df: DataFrame, path: str, hours: list[tuple]) -> None:
+    """Make ``df`` the content of the given hour partitions, keeping the others.
+
+    Spark replaces only partitions that receive rows, so each hour also gets a
+    marker without ship_id; an hour that has lost all its rows then really is
+    empty.  Read such a dataset with :func:`read_hours`.
+    """
+    markers = df.sparkSession.createDataFrame(hours, "year bigint, month bigint, day bigint, hour bigint")
+    df = df.unionByName(markers, allowMissingColumns=True)
     spark = df.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -23,23 +23,21 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import ingest
 from tidewatch.operators.raw import truncate_hour
 from tidewatch.plans import refresh
+from tidewatch.plans.refresh import utc_now
 from tidewatch.session import jit_sized_codegen
+from tidewatch.sources import catalog
 from tidewatch.sources.tables import read_parquet
 
 Clock = Callable[[], dt.datetime]
 
 
-def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed frames (msg_offset, received_at, payload) as a stream, oldest files first.
 
@@ -101,43 +99,50 @@ def start_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_
                             .select(*HOUR_COLS)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Hours of the new raw rows, plus hours held back as still open before.
-        now = clock()
         touched = {tuple(r) for r in batch.select(*HOUR_COLS).distinct().collect()}
-        candidates = touched | set(_pending(spark, state_dir))
-        pos, stat = raw_sinks(spark, out_dir)
-        hours = refresh.refresh_hours(pos, stat, state_dir, now, sorted(candidates))
-        if tanker_hours_path is not None:
-            refresh.refresh_tanker_hours(spark, state_dir, hours, tanker_hours_path)
-        boundary = truncate_hour(now)
-        still_open = [h for h in candidates if dt.datetime(*h) >= boundary]
-        _save_pending(spark, state_dir, still_open)
+        _roll_up(spark, out_dir, state_dir, touched, clock(), tanker_hours_path)
 
     w = changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
     return w.start()
 
 
-_PENDING = "year bigint, month bigint, day bigint, hour bigint"
+_PENDING = T.StructType([T.StructField(c, T.LongType()) for c in HOUR_COLS])
+
+
+def _roll_up(spark: SparkSession, out_dir: str, state_dir: str, touched: set[tuple], now: dt.datetime,
+             tanker_hours_path: str | None) -> None:
+    """Bring the touched hours, and those held back before, up to date if they have closed.
+
+    The list of held-back hours changes only after all tables are written, and a
+    stopped micro-batch is delivered again, so no hour is lost; an hour
+    written twice ends the same.  Tanker-hours are rebuilt for every such
+    hour, not only where a rollup changed in this run.
+    """
+    candidates = sorted(touched | set(_pending(spark, state_dir)))
+    boundary = truncate_hour(now)
+    closed = [h for h in candidates if dt.datetime(*h) < boundary]
+    if closed:
+        refresh.refresh_hours(*raw_sinks(spark, out_dir), state_dir, now, closed)
+        if tanker_hours_path is not None:
+            refresh.refresh_tanker_hours(spark, state_dir, set(closed), tanker_hours_path)
+    _save_pending(spark, state_dir, candidates[len(closed):], now)
 
 
 def _pending(spark: SparkSession, state_dir: str) -> list[tuple]:
     """Hours that had raw rows but were still open at the last rollup batch."""
-    from tidewatch.sources import catalog
-    df = catalog.try_read(spark, f"{state_dir}/_pending_hours", _PENDING)
+    df = catalog.read_current(spark, state_dir, "pending_hours", _PENDING)
     return [] if df is None else [tuple(r) for r in df.collect()]
 
 
-def _save_pending(spark: SparkSession, state_dir: str, hours: list[tuple]) -> None:
-    spark.createDataFrame(hours, _PENDING).coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/_pending_hours")
+def _save_pending(spark: SparkSession, state_dir: str, hours: list[tuple], now: dt.datetime) -> None:
+    path = catalog.new_version_path(state_dir, "pending_hours")
+    spark.createDataFrame(hours, _PENDING).coalesce(1).write.parquet(path)
+    catalog.publish(spark, state_dir, "pending_hours", path, now)
 
 
 def run_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str,
                 clock: Clock = utc_now, tanker_hours_path: str | None = None) -> None:
     start_rollups(spark, out_dir, state_dir, checkpoint_dir, clock, tanker_hours_path).awaitTermination()
     # Hours that closed since the last landed file are picked up without new input.
-    pos, stat = raw_sinks(spark, out_dir)
-    hours = refresh.refresh_hours(pos, stat, state_dir, clock())
-    if tanker_hours_path is not None:
-        refresh.refresh_tanker_hours(spark, state_dir, hours, tanker_hours_path)
+    _roll_up(spark, out_dir, state_dir, set(), clock(), tanker_hours_path)
