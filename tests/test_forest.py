@@ -73,3 +73,19 @@ def test_single_flagged_ship_and_empty(spark):
     assert {r.x for r in z.collect()} == {0.0}
     flagged, _ = anomaly.detect(z, ["x"], seed=1)
     assert flagged.count() == 0
+
+
+def test_quantiles_equal_exact_percentiles(spark):
+    rnd = random.Random(3)
+    rows = [(f, -rnd.choice([0.4, 0.5, rnd.random()])) for f, n in ((0, 1), (1, 11), (2, 500), (3, 2)) for _ in range(n)]
+    scored = spark.createDataFrame(rows, "forest bigint, score double")
+    for share in (0.1, 0.5, 0.0, 1.0):
+        expected = dict(scored.groupBy("forest").agg(F.percentile("score", share)).collect())
+        assert dict(forest.quantiles(scored, share).collect()) == pytest.approx(expected, abs=1e-15)
+
+
+def test_every_tree_takes_its_whole_sample(spark):
+    big = spark.range(5000).select(F.lit(0).cast("long").alias("forest"), F.col("id").alias("ship_id"),
+                                   F.rand(1).alias("x"))
+    nodes = forest.fit(big, ["x"], trees=20)
+    assert nodes["tree"].nunique() == 20 and set(nodes["sample_size"]) == {256}

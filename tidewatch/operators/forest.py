@@ -4,9 +4,9 @@ Several forests can be fitted at once: rows carry a ``forest`` id, and every
 forest is fitted and scored on its own rows only.
 
 * Sampling: each tree takes ``min(max_samples, n)`` rows without replacement,
-  the rows with the lowest hash of ``(seed, forest, tree, ship_id)``.  The
-  per-tree top-k is a window ``row_number`` filter, which Spark plans as a
-  group limit applied before the shuffle, so only the samples move.
+  the rows with the lowest hash of ``(seed, forest, tree, ship_id)``.  A row is
+  copied only for trees where its hash is low enough to be among them, about
+  twice ``max_samples`` rows a tree, and a window picks the lowest of those.
 * Growing: each ``(forest, tree)`` sample (at most ``max_samples`` rows) is
   grown into an isolation tree in ``applyInPandas``, with draws seeded from
   ``(seed, forest, tree)``.  Samples are sorted by id first, so a fixed seed
@@ -16,7 +16,7 @@ forest is fitted and scored on its own rows only.
   every tree of its forest with vectorised NumPy.
 * Decision value: the score minus its ``contamination`` quantile (linear
   interpolation) over the forest's rows; negative means among the most
-  isolated.
+  isolated.  Scores are checkpointed, so rows walk the trees once.
 """
 
 from __future__ import annotations
@@ -31,12 +31,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewatch.session import checkpoint_root
+
 # The tree growing and scoring functions run in Python workers.  Pickling this
 # module's functions by value ships them with the task, so executors need only
 # NumPy and pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
+SCORE_BINS = 1 << 16
 
 NODE_SCHEMA = T.StructType([
     T.StructField("forest", T.LongType()), T.StructField("tree", T.LongType()),
@@ -80,7 +83,8 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
         t = float(rng.uniform(lo[f], hi[f]))
         go_left = sub[:, f] < t
         if go_left.all() or not go_left.any():
-            go_left = sub[:, f] <= lo[f]
+            t = float(np.nextafter(lo[f], hi[f]))
+            go_left = sub[:, f] < t
         left_id, right_id = len(nodes), len(nodes) + 1
         nodes.extend([None, None])
         nodes[node_id] = [node_id, f, t, left_id, right_id, 0.0]
@@ -113,9 +117,15 @@ def fit(df: DataFrame, features: list[str], trees: int = 100, max_samples: int =
     Returns the node table, collected: its size is bounded by the number of
     forests times ``trees * (2 * max_samples - 1)``, whatever the row count.
     """
-    tree_ids = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)).cast("array<long>"))
-    sampled = df.select("forest", "ship_id", *features, tree_ids.alias("tree"))
-    h = F.xxhash64(F.lit(seed), F.col("forest"), F.col("tree"), F.col("ship_id"))
+    draw = lambda tree: F.xxhash64(F.lit(seed), F.col("forest"), tree, F.col("ship_id"))
+    # Hashes are uniform: below this limit lie 2 * max_samples + 100 rows of a forest on average,
+    # and fewer than max_samples practically never.
+    share = F.least(F.lit(1.0), F.lit(2.0 * max_samples + 100) / F.count(F.lit(1)))
+    limits = df.groupBy("forest").agg((share * 2.0 ** 64 - 2.0 ** 63).alias("_limit"))
+    tree_ids = F.sequence(F.lit(0), F.lit(trees - 1)).cast("array<long>")
+    sampled = df.join(F.broadcast(limits), "forest").select("forest", "ship_id", *features, F.explode(
+        F.filter(tree_ids, lambda tree: draw(tree) <= F.col("_limit"))).alias("tree"))
+    h = draw(F.col("tree"))
     w = Window.partitionBy("forest", "tree").orderBy(h, F.col("ship_id"))
     sample = sampled.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_samples).drop("_rn")
     nodes = sample.groupBy("forest", "tree").applyInPandas(_grower(features, seed), NODE_SCHEMA)
@@ -177,11 +187,35 @@ def score(df: DataFrame, nodes: pd.DataFrame, features: list[str]) -> DataFrame:
     return df.mapInPandas(run, out_schema)
 
 
+def quantiles(scored: DataFrame, share: float) -> DataFrame:
+    """``forest, _offset``: the ``share`` quantile of each forest's scores, linearly interpolated.
+
+    Counts of scores per bin tell which bins hold the two ranks around the
+    quantile; only the distinct scores of those bins are ranked.
+    """
+    up_to = lambda *keys: Window.partitionBy("forest").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    binned = scored.select("forest", "score", F.floor(F.col("score") * SCORE_BINS).alias("bin"))
+    bins = (binned.groupBy("forest", "bin").agg(F.count(F.lit(1)).alias("n"))
+            .select("forest", "bin", (F.sum("n").over(up_to("bin")) - F.col("n")).alias("before"), "n",
+                    ((F.sum("n").over(Window.partitionBy("forest")) - 1) * share).alias("place")))
+    low, high = F.floor("place"), F.ceil("place")
+    near = bins.where((F.col("before") + F.col("n") > low) & (F.col("before") <= high)).drop("n")
+    ranked = (binned.join(F.broadcast(near), ["forest", "bin"]).groupBy("forest", "place", "score")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("before").alias("before"))
+              .withColumn("before", F.min("before").over(Window.partitionBy("forest"))
+                          + F.sum("n").over(up_to("score")) - F.col("n")))
+    around = ranked.where((F.col("before") + F.col("n") > low) & (F.col("before") <= high))
+    return around.groupBy("forest", "place").agg(F.min("score").alias("a"), F.max("score").alias("b")).select(
+        "forest", F.when(low == high, F.col("a")).otherwise(
+            (high - F.col("place")) * F.col("a") + (F.col("place") - low) * F.col("b")).alias("_offset"))
+
+
 def decision(scored: DataFrame, contamination: float = 0.1) -> DataFrame:
     """Adds ``anomaly``: score minus the forest's ``contamination`` quantile of scores.
 
     The quantiles are one row per forest, broadcast back to the rows.
     """
-    offsets = scored.groupBy("forest").agg(F.percentile("score", contamination).alias("_offset"))
-    return (scored.join(F.broadcast(offsets), "forest", "inner")
+    checkpoint_root(scored.sparkSession)
+    scored = scored.checkpoint()
+    return (scored.join(F.broadcast(quantiles(scored, contamination)), "forest", "inner")
             .withColumn("anomaly", F.col("score") - F.col("_offset")).drop("_offset"))
