@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-VIEWS = ["position_reports", "static_ship_data", "ais_feed", "track_comment", "annotation_edits",
+VIEWS = ["position_reports", "static_ship_data", "identity_archive", "ais_feed", "track_comment", "annotation_edits",
          "watchlist_lines", "sea_areas"]
 
 

@@ -70,6 +70,8 @@ SHIP_SUMMARY_SPEC = [
 
 ANOMALY_SPEC = [("ship_id", L), ("anomaly", D), ("anomaly_prob_reason", S)]
 
+IDENTITY_SPEC = [("time", TS), ("ship_id", L), ("callsign", S), ("name", S)]
+
 ANNOTATION_SPEC = [("track", S), ("track_comment", S), ("ship_id", L)]
 
 EDIT_SPEC = [("edit_id", L), ("edited_at", TS), ("ship_id", L), ("track", S), ("track_comment", S)]
@@ -113,6 +115,7 @@ SHIP_SUMMARY_COLS = _cols(SHIP_SUMMARY_SPEC)
 TABLES = {
     "position_reports": POSITIONS,
     "static_ship_data": STATICS,
+    "identity_archive": _schema(IDENTITY_SPEC),
     "ais_feed": FEED,
     "track_comment": ANNOTATIONS,
     "annotation_edits": EDITS,
