@@ -24,7 +24,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"  # equal to itself and different from NULL
     if isinstance(v, pd.Timestamp):
         v = v.tz_localize(None) if v.tzinfo else v
         return v.to_pydatetime()

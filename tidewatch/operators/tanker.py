@@ -55,14 +55,11 @@ def padded_join(hourly_pos: DataFrame, hourly_static: DataFrame) -> DataFrame:
     static data are one small row per hour, so they are broadcast; their
     count grows with the period, not with the report volume.
     """
-    matched = join_hourly(hourly_pos, hourly_static)
-    static_hours = hourly_static.select(*HOUR_COLS).distinct()
-    orphans = hourly_pos.join(F.broadcast(static_hours), list(HOUR_COLS), "left_anti")
-    pos_cols = set(sch.HOURLY_POSITION_COLS)
-    padded = orphans.select(*[
-        F.col(f.name) if f.name in pos_cols else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in sch.TANKER_HOURS.fields])
-    return round_doubles(matched.unionByName(padded))
+    static_hours = hourly_static.select(*HOUR_COLS).distinct().withColumn("hour_has_static", F.lit(True))
+    joined = (hourly_pos.join(_statics_side(hourly_static), KEYS, "left")
+              .join(F.broadcast(static_hours), list(HOUR_COLS), "left"))
+    kept = joined.where(F.col("ship_id_count_static").isNotNull() | F.col("hour_has_static").isNull())
+    return round_doubles(kept.select(*sch.TANKER_HOUR_COLS))
 
 
 def unmatched_position_hours(hourly_pos: DataFrame, hourly_static: DataFrame) -> DataFrame:

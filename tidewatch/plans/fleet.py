@@ -137,12 +137,12 @@ def read_watchlists(spark: SparkSession, root: str) -> DataFrame:
 def watchlist_matches(spark: SparkSession, root: str) -> DataFrame:
     """Each watchlist entry with its raw sightings and tanker summary.
 
-    The watchlists are hand-written and small, so their ids are broadcast
-    into a semi join that restricts the raw scan's aggregation to listed ships.
+    A semi join with the listed ids restricts the aggregation of raw reports to
+    listed ships; Spark broadcasts the ids while they are few.
     """
     entries = read_watchlists(spark, root)
     ids = entries.select("ship_id").where(F.col("ship_id").isNotNull()).distinct()
-    seen = (raw_positions(spark, root).join(F.broadcast(ids), "ship_id", "left_semi")
+    seen = (raw_positions(spark, root).join(ids, "ship_id", "left_semi")
             .groupBy("ship_id").agg(F.count(F.lit(1)).alias("reports"), F.max("time").alias("last_seen")))
     summ = summary_frame(spark, root).select(
         "ship_id", F.lit(True).alias("in_summary"), "total_hours_avail", "max_time_gap", "black_sea",
@@ -178,13 +178,11 @@ def ship_extent_geojson(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _area_cells(areas: DataFrame, cell: float) -> DataFrame:
-    """Grid cells covered by each drawable area's bounding box (bounded by the globe's cells)."""
-    ok = areas.where((F.size("lons") == F.size("lats")) & (F.size("lons") >= 3))
+    """``area_id, cx, cy``: grid cells covered by each area's bounding box (bounded by the globe's cells)."""
     lo_x, hi_x = F.floor(F.array_min("lons") / cell), F.floor(F.array_max("lons") / cell)
     lo_y, hi_y = F.floor(F.array_min("lats") / cell), F.floor(F.array_max("lats") / cell)
-    return (ok.select("area_id", "lons", "lats", F.explode(F.sequence(lo_x, hi_x)).alias("cx"), lo_y.alias("ly"),
-                      hi_y.alias("hy"))
-            .select("area_id", "lons", "lats", "cx", F.explode(F.sequence("ly", "hy")).alias("cy")))
+    return (areas.select("area_id", F.explode(F.sequence(lo_x, hi_x)).alias("cx"), lo_y.alias("ly"), hi_y.alias("hy"))
+            .select("area_id", "cx", F.explode(F.sequence("ly", "hy")).alias("cy")))
 
 
 def area_visits(spark: SparkSession, root: str, cell: float = AREA_CELL_DEGREES) -> DataFrame:
@@ -192,14 +190,16 @@ def area_visits(spark: SparkSession, root: str, cell: float = AREA_CELL_DEGREES)
 
     Points and areas meet through an equi-join on grid cells, so each hourly
     point is tested only against the areas whose bounding box covers its cell.
+    Vertex lists join afterwards, by area, so they are not repeated per cell.
     """
     use_utc(spark)
-    cells = _area_cells(read_table(spark, root, "sea_areas"), cell)
+    areas = (read_table(spark, root, "sea_areas").select("area_id", "lons", "lats")
+             .where((F.size("lons") == F.size("lats")) & (F.size("lons") >= 3)))
     th = tanker_hour_frame(spark, root).select(
         "ship_id", hour_start().alias("hour_start"), "longitude_mean", "latitude_mean")
     pts = th.withColumn("cx", F.floor(F.col("longitude_mean") / cell)).withColumn(
         "cy", F.floor(F.col("latitude_mean") / cell))
-    hits = pts.join(F.broadcast(cells), ["cx", "cy"], "inner").where(
+    hits = pts.join(_area_cells(areas, cell), ["cx", "cy"]).join(areas, "area_id").where(
         inside_polygon(F.col("longitude_mean"), F.col("latitude_mean"), F.col("lons"), F.col("lats")))
     return hits.groupBy("area_id", "ship_id").agg(
         F.count(F.lit(1)).alias("hours"), F.min("hour_start").alias("first_hour"),
