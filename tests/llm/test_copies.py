@@ -57,6 +57,28 @@ def test_simhash_groups_match_all_pairs(docs_of, monkeypatch):
     assert {r["doc_id"] for r in kept} == {g + 1 for g in group}
 
 
+def test_rows_without_id_are_dropped_only_as_copies(docs_of):
+    texts = ["same text", "same text", "same text", "unique", "twice", "twice"]
+    docs = docs_of(texts, ids=[1, 2, None, None, None, None])
+    expected = [("same text", 1), ("twice", None), ("unique", None)]
+    for kept in (exact_copies.drop_copies(docs), near_copies.drop_near_copies(docs)):
+        assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == expected and kept.columns == docs.columns
+    sizes = {r["keep_id"]: r["group_size"] for r in exact_copies.copy_groups(docs).collect()}
+    assert sizes == {1: 3, None: 2}
+
+
+def test_near_copies_without_id_join_their_group(docs_of):
+    words = prose(5, 400)
+    texts = [" ".join(words), " ".join([*words[:200], "edited", *words[201:]])]
+    a, b = map(near_copies.simhash, texts)
+    assert 0 < ((a ^ b) & (1 << 64) - 1).bit_count() <= 2
+    for ids in ([3, None], [None, 3]):
+        docs = docs_of(texts, ids=ids)
+        assert {r["component_id"] for r in near_copies.group_near_copies(docs).collect()} == {3}
+        assert [r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()] == [3]
+    assert near_copies.drop_near_copies(docs_of(texts, ids=[None, None])).count() == 1
+
+
 def test_fingerprint_bits_follow_the_majority_of_hashes():
     words = "the quick brown fox jumps".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(3)]

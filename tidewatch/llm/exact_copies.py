@@ -8,9 +8,9 @@ Groups are aggregated before they are shuffled, so a text that fills a third
 of the corpus is one row per task.
 
 Defined cases: a NULL text counts as empty, and empty texts are copies of each
-other.  Of each group the smallest doc_id stays.  A doc_id names one document:
-rows that repeat it share its fate.  Columns beside doc_id and text are passed
-through and may have any name.
+other.  Of each group the row with the smallest doc_id stays; a row without
+doc_id stays only if no row of its group has one.  Columns beside doc_id and text
+are passed through and may have any name.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.tables import stored
+from tidewatch.llm.tables import numbered, stored
 
 PREFIX_CHARS = 256
 
@@ -36,24 +36,37 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(plain_text(text), 256)
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
-    """``text_sha256, keep_id, group_size`` of every text that occurs more than once."""
-    text = plain_text("text")
-    sized = stored(docs.select("doc_id", F.length(text).alias("length"),
-                               F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix")), "exact_copies")
+def _alike(rows: DataFrame) -> DataFrame:
+    """The rows that share both ``length`` and ``prefix`` with another one."""
 
     def shared(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
-    same_length = sized.join(shared(sized, ["length"]), ["length"], "left_semi")
-    alike = sized.join(shared(same_length, ["length", "prefix"]), ["length", "prefix"], "left_semi")
-    read_again = docs.select("doc_id", "text").join(alike, "doc_id", "left_semi")
+    same_length = rows.join(shared(rows, ["length"]), ["length"], "left_semi")
+    return rows.join(shared(same_length, ["length", "prefix"]), ["length", "prefix"], "left_semi")
+
+
+def _size() -> list[Column]:
+    text = plain_text("text")
+    return [F.length(text).alias("length"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix")]
+
+
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``text_sha256, keep_id, group_size`` of every text that occurs more than once.
+
+    ``keep_id`` is NULL if no row with the text has a doc_id.
+    """
+    alike = _alike(stored(docs.select("doc_id", *_size()), "exact_copies"))
+    read_again = docs.select("doc_id", "text").join(alike, docs["doc_id"].eqNullSafe(alike["doc_id"]), "left_semi")
     return (read_again.groupBy(text_digest("text").alias("text_sha256"))
             .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
 
 
 def mark_copies(digests: DataFrame, groups: DataFrame) -> DataFrame:
-    """Adds ``keep_id``, ``group_size`` and ``kept`` to rows of ``doc_id, text_sha256``."""
+    """Adds ``keep_id``, ``group_size`` and ``kept`` to rows of ``doc_id, text_sha256``.
+
+    ``kept`` tells whether a row has the doc_id that stays, so rows that repeat it are all marked.
+    """
     return digests.join(groups, "text_sha256", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -61,7 +74,13 @@ def mark_copies(digests: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    digests = docs.select("doc_id", text_digest("text").alias("text_sha256"))
-    dropped = mark_copies(digests, copy_groups(docs)).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """One row of each text, with all its columns.
+
+    Rows are numbered, so each is judged by itself whether or not its doc_id is
+    missing or repeated.
+    """
+    rows = numbered(docs, "exact_copies")
+    digests = stored(rows.select("row", "doc.doc_id", text_digest("doc.text").alias("text_sha256")), "exact_copies")
+    first = digests.groupBy("text_sha256").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    dropped = digests.select("row").join(first.select("first.row"), "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

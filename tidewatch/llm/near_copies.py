@@ -14,8 +14,8 @@ finds the same links with work in proportion to the fingerprints.
 
 Defined cases: ASCII letters are compared in lower case.  A text with fewer
 words than a shingle is one shingle; a NULL or empty text has fingerprint zero,
-linked like any other.  Repeated rows are copies.  Rows without doc_id take the
-group of their fingerprint, which is NULL if no other row has an id.
+linked like any other.  Repeated rows are copies.  Rows without doc_id are grouped
+like any other; a group is named by its smallest doc_id, or NULL if no row has one.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import components
-from tidewatch.llm.tables import stored
+from tidewatch.llm.tables import numbered, stored
 
 SEED = 42
 MAX_BUCKET = 64
@@ -69,11 +69,11 @@ def _block_pairs() -> Column:
 
 
 def links(prints: DataFrame) -> DataFrame:
-    """``a, b``: ids of distinct fingerprints at most two bits apart, enough of them to connect every group.
+    """``a, b``: distinct fingerprints at most two bits apart, enough of them to connect every group.
 
-    ``prints`` has one row per fingerprint: ``fp`` and ``id``.
+    ``prints`` has one row per fingerprint ``fp``.
     """
-    keyed = prints.select("fp", "id", F.explode(_block_pairs()).alias("key"))
+    keyed = prints.select("fp", F.explode(_block_pairs()).alias("key"))
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(keyed.join(sizes, "key"), "near_copies")
 
@@ -81,27 +81,38 @@ def links(prints: DataFrame) -> DataFrame:
     pairs = (small.alias("x").join(small.alias("y"), "key")
              .where((F.col("x.fp") < F.col("y.fp"))
                     & (F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= 2))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+             .select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b")))
 
-    dense = shared.where(F.col("n") > MAX_BUCKET).select("fp", "id").distinct()
+    dense = shared.where(F.col("n") > MAX_BUCKET).select("fp").distinct()
     flips = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), i) for i in range(64)))
-    near = dense.select("id", F.explode(F.transform(flips, lambda bit: F.col("fp").bitwiseXOR(bit))).alias("value"))
-    hub = near.groupBy("value").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return pairs.union(near.join(hub, "value").select(F.col("id").alias("a"), "b")).where("a != b").distinct()
+    near = dense.select("fp", F.explode(F.transform(flips, lambda bit: F.col("fp").bitwiseXOR(bit))).alias("value"))
+    hub = near.groupBy("value").agg(F.min("fp").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return pairs.union(near.join(hub, "value").select(F.col("fp").alias("a"), "b")).where("a != b").distinct()
+
+
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """``fp, first``: the row that stays of each fingerprint's group, as a struct with ``doc_id`` and ``row``.
+
+    ``rows`` has ``row, doc_id, fp``.  The smallest doc_id comes first, rows without one last.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    prints = stored(rows.groupBy("fp").agg(F.min(order).alias("first")), "near_copies")
+    linked = components(links(prints.select("fp"))).withColumnRenamed("node", "fp").join(prints, "fp")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    return (prints.join(linked.join(heads, "component").select("fp", "head"), "fp", "left")
+            .select("fp", F.coalesce("head", "first").alias("first")))
 
 
 def group_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fp, component_id``: the fingerprint of each row and the smallest doc_id of its group."""
-    rows = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "near_copies")
-    prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("id")), "near_copies")
-    found = components(links(prints.where(F.col("id").isNotNull())))
-    named = prints.join(found, prints["id"] == found["node"], "left").select(
-        "fp", F.coalesce("component", "id").alias("component_id"))
-    return rows.join(named, "fp", "left").select("doc_id", "fp", "component_id")
+    rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                              fingerprint("text", shingle_words).alias("fp")), "near_copies")
+    return rows.join(_first_rows(rows), "fp", "left").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One document of each group (the smallest doc_id), with all its columns."""
-    dropped = (group_near_copies(docs, shingle_words).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-               .select("doc_id").distinct())
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """One row of each group, with all its columns: that with the smallest doc_id."""
+    rows = numbered(docs, "near_copies", fingerprint("text", shingle_words).alias("fp"))
+    first = _first_rows(rows.select("row", "doc.doc_id", "fp")).select("first.row").distinct()
+    dropped = rows.select("row").join(first, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

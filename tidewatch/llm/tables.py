@@ -27,6 +27,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str, *more: Column) -> DataFrame:
+    """``doc``, all columns of a row, with a number ``row`` of its own and the columns ``more``, stored."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), *more), job)
+
+
 def fold_of(doc_id: Column) -> Column:
     """Fold 0 to 4 of a document, by the CRC-32 of its id as text; fold 0 is held out of training."""
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS
