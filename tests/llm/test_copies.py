@@ -132,6 +132,19 @@ def test_repeated_bytes_match_counting_every_window(docs_of):
             assert tuple(rows[i + 1]) == (i + 1, len(d), len(gone[i]), runs, kept)
 
 
+def test_repeated_text_is_removed_from_rows_without_id(docs_of):
+    passage = " ".join(prose(1, 130))
+    around = [(" ".join(prose(10 + k, 60)) + "ABC"[k], "XYZ"[k] + " ".join(prose(40 + k, 60))) for k in range(3)]
+    texts = [a + passage + b for a, b in around]
+    twice = " ".join(prose(9, 200))
+    for max_group in (25_000, 1):
+        docs = docs_of([*texts, twice, twice, None], ids=[1, None, None, None, None, None])
+        rows = repeated_passages.remove_repeated_text(docs, max_group).collect()
+        assert sorted(bytes(r["kept"]).decode() for r in rows) == sorted(["", "", "", *(a + b for a, b in around)])
+        rows = repeated_passages.remove_repeated_text(docs_of(texts[:2], ids=[1, None]), max_group).collect()
+        assert {r["doc_id"]: bytes(r["kept"]).decode() for r in rows} == {1: "".join(around[0]), None: "".join(around[1])}
+
+
 def test_empty_tables(docs_of):
     docs = docs_of([])
     assert exact_copies.drop_copies(docs).count() == 0

@@ -19,7 +19,7 @@ else, in the same document or another.  Texts are compared as UTF-8 bytes.
 
 Defined cases: a NULL text is empty.  Texts shorter than ``SPAN`` bytes lose
 nothing.  Repeated rows are copies of each other and lose all their text if it
-is long enough.
+is long enough.  Rows without doc_id are compared like any other.
 """
 
 from __future__ import annotations
@@ -132,8 +132,10 @@ def _sorted_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def rows():
         contexts = (r for batch in batches for r in zip(batch["anchor"], batch["context"], batch["before"], batch["bytes"]))
         for anchor, group in groupby(contexts, key=itemgetter(0)):
-            _, names, befores, data = zip(*group)
-            for name, (before, after) in zip(names, repeated_around(list(map(bytes, data)), list(befores), SPAN)):
+            # Rows with the same text bring the same contexts; one of each is enough.
+            found = {name: (bytes(data), before) for _, name, before, data in group}
+            texts, befores = map(list, zip(*found.values()))
+            for name, (before, after) in zip(found, repeated_around(texts, befores, SPAN)):
                 if after:
                     yield anchor, name, before, after
 
@@ -161,8 +163,8 @@ def _counted_groups(contexts: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """``doc_id, version, spans``: byte ranges that are repeated, for each document that has any.
 
-    ``texts`` has ``doc_id``, ``text`` without NULLs, and ``version``, a hash of
-    the text that tells rows with the same doc_id apart.
+    ``texts`` has ``doc_id``, ``text`` and ``version``, a hash of the text that
+    tells rows with the same doc_id apart; none of them is NULL.
     """
     anchors = stored(texts.mapInPandas(_anchor_rows, ANCHORS), "repeated_text")
     place = ("doc_id", "version", "at", "before", "after")
@@ -208,6 +210,9 @@ def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def remove_repeated_text(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans`` and the ``kept`` bytes of every document."""
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
-    return (texts.join(repeated_spans(texts, max_group), ["doc_id", "version"], "left")
+    # Missing ids count as 0 here: rows that then share id and version have equal text, so equal spans.
+    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("owner"), F.xxhash64(text).alias("version"),
+                        text.alias("text"))
+    spans = repeated_spans(texts.select(F.col("owner").alias("doc_id"), "version", "text"), max_group)
+    return (texts.join(spans.withColumnRenamed("doc_id", "owner"), ["owner", "version"], "left")
             .select("doc_id", F.pandas_udf(_remove, KEPT)("text", "spans").alias("r")).select("doc_id", "r.*"))
