@@ -136,6 +136,20 @@ def test_learned_spans_add_to_the_base_and_are_masked(docs_of):
     assert personal_data.personal_spans(docs_of([])).count() == 0
 
 
+def test_plain_phone_numbers_and_ipv6_addresses_are_found(docs_of):
+    # All numbers and addresses are made up for the test.
+    texts = [f"please call 20255501{i} today" for i in range(10, 40)]
+    texts += [f"the server 2001:db8::8a2e:{i}:7334 is down" for i in range(10, 40)]
+    texts += [f"we counted 48201937{i} grains at 12:30:{i} with a::b and x :: y" for i in range(10, 60)]
+    texts += ["ping fe80::1: no answer from ::ffff:10.0.0.1."]
+    masked = [r["text"] for r in sorted(personal_data.mask_personal_data(docs_of(texts)).collect())]
+    assert set(masked[:30]) == {"please call <phone> today"}
+    assert set(masked[30:60]) == {"the server <ip> is down"}
+    assert masked[60:110] == texts[60:110]
+    assert masked[110] == "ping <ip>: no answer from <ip>."
+
+
 def test_endless_runs_take_linear_time():
-    for text in ("1" * 300_000, "a" * 300_000 + "@", "@" * 300_000, "1." * 150_000, "+1 " * 100_000, "a@" * 100_000):
+    for text in ("1" * 300_000, "a" * 300_000 + "@", "@" * 300_000, "1." * 150_000, "+1 " * 100_000, "a@" * 100_000, "1:" * 150_000,
+                 " ::1" * 70_000):
         personal_data.find_spans(text)

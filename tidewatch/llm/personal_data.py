@@ -1,8 +1,8 @@
 """Personal data in texts: e-mail and IP addresses, payment cards and phone numbers.
 
 Strict patterns (the base) settle the clear cases.  Looser candidates, such as
-an address with accented letters, a card number with a wrong check digit or a
-phone number without country code, are settled by weak supervision: labelers
+an address with accented letters, an IPv6 address, a card number with a wrong
+check digit or a phone number without country code, are settled by weak supervision: labelers
 vote on each candidate (its format, a gazetteer of known forms, the words and
 signs before it), expectation-maximisation over the votes of the whole corpus
 estimates how reliable each labeler is, and a final classifier, trained on the
@@ -20,6 +20,7 @@ of the text, also for endless runs of digits or letters.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 
 import numpy as np
@@ -40,6 +41,12 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE_EMAIL = re.compile(r"[^\s@<>()\[\]\",;:]{1,64}@[^\s@<>()\[\]\",;:]{1,255}")
 TRAILING = ".!?'#$%&*|"
 LOOSE_NUMBER = re.compile(r"(?<![\w.+])[0-9(](?:[\x20().-]{0,2}[0-9]){6,18}(?![\w])")
+LOOSE_IP = re.compile(r"(?<![0-9A-Za-z:.])[0-9A-Fa-f]{0,4}:(?:[0-9A-Fa-f]{0,4}:){1,7}"
+                      r"(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9A-Fa-f]{0,4})(?![0-9A-Za-z:])")
+# Global, private, link-local and multicast addresses, the loopback address and mapped IPv4 addresses.
+IP_STARTS = re.compile(r"(?:[23][0-9a-f]{3}|f[cdf][0-9a-f]{2}|fe[89ab][0-9a-f]):|::1$|::ffff:", re.IGNORECASE)
+# Phone numbers written without separators: ten digits by the North American plan, or a national number after 0.
+PLAIN_PHONE = re.compile(r"1?[2-9][0-9]{2}[2-9][0-9]{6}|0[1-9][0-9]{8,9}")
 CUES = {"email": ("mail", "contact", "@", "write"), "ip": ("ip", "host", "server", "address"),
         "card": ("card", "visa", "credit", "payment", "pay"), "phone": ("phone", "tel", "call", "fax", "mobile", "+")}
 # Common top-level domains, and first digits of payment cards by length.
@@ -94,18 +101,36 @@ def _votes(kind: int, text: str, start: int, end: int) -> int:
         form = int("." in domain and all(domain.split(".")))
         listed = int(domain.rpartition(".")[2].lower() in DOMAINS)
         shape = (any(c.isdigit() for c in span), span.isascii())
+    elif kind == 1:
+        form = int(bool(digits))  # letters alone, as in a::b, are more often program code
+        listed = int(bool(IP_STARTS.match(span)))
+        shape = ("::" in span, span.count(":") > 2)
     elif kind == 2:
         form = int(_luhn(digits))
         listed = int(digits[0] in CARD_STARTS.get(len(digits), ""))
         shape = (len(digits) == 16, span.isdigit())
     else:
-        form = int(bool(re.fullmatch(r"\(?[0-9]{2,4}\)?[\x20.-]{1,2}[0-9]{3,4}[\x20.-]?[0-9]{3,4}", span)))
-        listed = 2 if len(digits) > 8 else 0
+        grouped = re.fullmatch(r"\(?[0-9]{2,4}\)?[\x20.-]{1,2}[0-9]{3,4}[\x20.-]?[0-9]{3,4}", span)
+        form = 2 if span.isdigit() else int(bool(grouped))
+        listed = int(bool(PLAIN_PHONE.fullmatch(span))) if span.isdigit() else 2 if len(digits) > 8 else 0
         shape = (len(digits) == 10, not span.isdigit())
-    context = 1 if any(cue in before for cue in CUES[KINDS[kind]]) else 2
+    # Digits alone may count anything, so without a cue they speak against a phone number.
+    context = 1 if any(cue in before for cue in CUES[KINDS[kind]]) else 0 if kind == 3 and span.isdigit() else 2
     return (form + 3 * listed + 9 * context) * 4 + 2 * shape[0] + shape[1]
 
 
+def _ipv6(text: str):
+    """Every well-formed IPv6 address but the empty one, ``::``."""
+    for m in LOOSE_IP.finditer(text):
+        found = m[0][:-1] if m[0][-1] == ":" != m[0][-2] else m[0]
+        try:
+            ipaddress.IPv6Address(found)
+        except ValueError:
+            continue
+        if found != "::":
+            yield m.start(), m.start() + len(found)
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
     """Base spans (code -1) and the candidates that do not touch a base span of another kind."""
     if not text:
@@ -115,15 +140,16 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, int]]:
              for m in LOOSE_EMAIL.finditer(text)] if "@" in text else []
     for m in LOOSE_NUMBER.finditer(text):
         n = sum(map(str.isdigit, m[0]))
-        if n >= 13 or n in (7, 8, 9, 10, 11, 12) and not m[0].isdigit():
-            loose.append((2 if n >= 13 else 3, *m.span()))
+        loose.append((2 if n >= 13 else 3, *m.span()))
+    if text.count(":") > 1:
+        loose += [(1, *span) for span in _ipv6(text)]
     loose.sort(key=lambda x: x[1])
     taken, found, k = sorted((s, e, kind) for kind, s, e in base), [(*b, -1) for b in base], 0
     for kind, start, end in loose:
         while k < len(taken) and taken[k][1] <= start:
             k += 1
         near = k
-        while near < len(taken) and taken[near][0] < end and taken[near][2] == 0 == kind and taken[near][0] > start:
+        while near < len(taken) and taken[near][0] < end and taken[near][2] == kind < 2 and taken[near][0] > start:
             near += 1  # a wider address may contain a strict one that starts later
         if near == len(taken) or taken[near][0] >= end:
             found.append((kind, start, end, _votes(kind, text, start, end)))
