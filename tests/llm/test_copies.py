@@ -79,6 +79,13 @@ def test_near_copies_without_id_join_their_group(docs_of):
     assert near_copies.drop_near_copies(docs_of(texts, ids=[None, None])).count() == 1
 
 
+def test_rows_that_repeat_an_id_are_judged_one_by_one(docs_of):
+    texts = ["same text", "same text", "copied", "copied", "unique"]
+    docs = docs_of(texts, ids=[1, 1, 2, 3, 3])
+    for kept in (exact_copies.drop_copies(docs), near_copies.drop_near_copies(docs)):
+        assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [("copied", 2), ("same text", 1), ("unique", 3)]
+
+
 def test_fingerprint_bits_follow_the_majority_of_hashes():
     words = "the quick brown fox jumps".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(3)]
