@@ -79,8 +79,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Rows are numbered, so each is judged by itself whether or not its doc_id is
     missing or repeated.
     """
-    rows = numbered(docs, "exact_copies")
-    digests = stored(rows.select("row", "doc.doc_id", text_digest("doc.text").alias("text_sha256")), "exact_copies")
+    rows = numbered(docs, "exact_copies", *_size())
+    alike = _alike(rows.select("row", "length", "prefix"))
+    digests = stored(rows.join(alike.select("row"), "row", "left_semi")
+                     .select("row", "doc.doc_id", text_digest("doc.text").alias("text_sha256")), "exact_copies")
     first = digests.groupBy("text_sha256").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     dropped = digests.select("row").join(first.select("first.row"), "row", "left_anti")
     return rows.join(dropped, "row", "left_anti").select("doc.*")
