@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import (
     byte_bpe,
+    decontamination,
     exact_copies,
     host_rules,
     near_copies,
     packing,
     passage_quality,
     personal_data,
+    ranked_search,
     repeated_passages,
     token_matrices,
     toxicity,
@@ -88,3 +90,17 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def packed_token_matrices(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as rows of 1024 token ids, with segment lengths and positions."""
     return token_matrices.token_matrices(read_corpus(spark, root), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document stand in benchmark items, and in which."""
+    found = decontamination.find_items(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))
+    n_hit = F.aggregate("words", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("words") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents most like each benchmark item, by its terms."""
+    return ranked_search.search(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))
