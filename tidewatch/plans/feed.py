@@ -54,17 +54,10 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours that received reports after they had closed."""
     decoded = decoded_feed(spark, root)
-    readable = decoded.where(F.col("reason").isNull() & F.col("message_type").isin(
-        ingest.POSITION_REPORT, ingest.SHIP_STATIC_DATA))
-    kinds = readable.select(
-        "msg_offset", "received_at",
-        F.when(F.col("message_type") == ingest.POSITION_REPORT, F.lit("position"))
-         .otherwise(F.lit("static")).alias("kind"),
-        "v")
     # A position frame yields a report only inside the coverage box.
-    b = F.try_variant_get(F.col("v"), f"$.Message.{ingest.POSITION_REPORT}", "struct<Latitude:variant,Longitude:variant>")
-    lat, lon = ingest.as_double(b.getField("Latitude")), ingest.as_double(b.getField("Longitude"))
-    kinds = kinds.where((F.col("kind") == "static") | ingest.within_box(lat, lon)).drop("v")
+    inside = ingest.within_box(F.col("position.latitude"), F.col("position.longitude"))
+    kind = F.when(inside, "position").when(F.col("static").isNotNull(), "static")
+    kinds = decoded.select("msg_offset", "received_at", kind.alias("kind")).where("kind IS NOT NULL")
     frames = read_table(spark, root, "ais_feed").select("msg_offset", "received_at")
     late = raw.late_report_hours(raw.late_frames(frames, kinds))
     with jit_sized_codegen(spark):
