@@ -13,7 +13,7 @@ from tidewatch.operators import fleet as fleet_ops
 from tidewatch.operators import hourly, ingest, tanker
 from tidewatch.plans import feed as feed_plans
 from tidewatch.plans import fleet, pipeline, refresh
-from tidewatch.sources.tables import read_hours
+from tidewatch.sources.tables import read_parquet
 from tidewatch.sources.watchlists import parse_watchlists
 from tidewatch.streaming import feed as stream
 
@@ -43,7 +43,7 @@ def test_tanker_hours_survive_a_stop_and_a_late_change_of_type(spark, tmp_path,
         return sorted(map(tuple, tanker.tanker_hours(hourly.hourly_positions(pos), hourly.hourly_statics(stat)).collect()))
 
     def stored():
-        return sorted(map(tuple, read_hours(spark, hours, sch.TANKER_HOURS).collect()))
+        return sorted(map(tuple, read_parquet(spark, hours, sch.TANKER_HOURS).collect()))
 
     feed(spark, [(1, position_frame(7)), (2, static_frame(7, 80))], utc(2026, 2, 20, 10, 30)).write.parquet(f"{landing}/a")
     with monkeypatch.context() as stopped:
@@ -115,7 +115,7 @@ def test_published_annotations_show_in_the_next_fleet_table(spark, small_root, t
 def test_status_modes_speed_spread_and_traffic_of_a_small_fleet(spark, small_root):
     modes = {r["ship_id"]: r.asDict() for r in pipeline.ship_status_modes(spark, small_root).collect()}
     assert {s: m["nav_status_mode1"] for s, m in modes.items()} == {1: 1, 2: 0, 3: 1}
-    assert all(m["nav_status_mode2"] is None for m in modes.values())
+    assert all(m["nav_status_mode2"] == m["nav_status_mode3"] == m["nav_status_mode1"] for m in modes.values())
     spread = pipeline.ship_speed_std(spark, small_root).collect()
     assert len(spread) == 3 and all(0.0 in tuple(r)[1:] for r in spread)
     counts = feed_plans.approx_hourly_ship_counts(spark, small_root).select(F.sum("reports")).first()[0]

@@ -11,7 +11,7 @@ from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import ingest, raw
 from tidewatch.plans.pipeline import _stored, raw_positions, raw_statics
-from tidewatch.session import jit_sized_codegen, new_workspace, use_utc
+from tidewatch.session import new_workspace, use_utc
 from tidewatch.sources.tables import read_parquet, read_table, write_hour_partitions, write_table
 
 PERIOD_START = dt.datetime(2026, 2, 20, 0)
@@ -26,13 +26,16 @@ def decoded_feed(spark: SparkSession, root: str) -> DataFrame:
 def ingest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Typed position reports inside the coverage box, written partitioned by hour.
 
-    Unreadable frames are quarantined to their own table in the same run.
+    Unreadable frames are quarantined to their own table in the same run, which
+    decodes the feed once for both.
     """
-    decoded = decoded_feed(spark, root)
+    decoded = decoded_feed(spark, root).persist()
     ws = new_workspace(spark, "ingest_positions")
-    with jit_sized_codegen(spark):
+    try:
         write_table(ingest.rejects(decoded), f"{ws}/rejects")
         write_hour_partitions(ingest.positions(decoded), f"{ws}/positions")
+    finally:
+        decoded.unpersist()
     return read_parquet(spark, f"{ws}/positions", sch.POSITIONS)
 
 
@@ -40,15 +43,13 @@ def ingest_static(spark: SparkSession, root: str) -> DataFrame:
     """Typed identity and voyage reports, written partitioned by hour."""
     decoded = decoded_feed(spark, root)
     ws = new_workspace(spark, "ingest_static")
-    with jit_sized_codegen(spark):
-        write_hour_partitions(ingest.statics(decoded), f"{ws}/statics")
+    write_hour_partitions(ingest.statics(decoded), f"{ws}/statics")
     return read_parquet(spark, f"{ws}/statics", sch.STATICS)
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Frames that cannot be read as a report, with the reason, written to their own table."""
-    with jit_sized_codegen(spark):
-        return _stored(ingest.rejects(decoded_feed(spark, root)), "feed_rejects", sch.REJECTS)
+    return _stored(ingest.rejects(decoded_feed(spark, root)), "feed_rejects", sch.REJECTS)
 
 
 def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +61,7 @@ def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
     kinds = decoded.select("msg_offset", "received_at", kind.alias("kind")).where("kind IS NOT NULL")
     frames = read_table(spark, root, "ais_feed").select("msg_offset", "received_at")
     late = raw.late_report_hours(raw.late_frames(frames, kinds))
-    with jit_sized_codegen(spark):
-        return _stored(late, "late_report_hours", late.schema)
+    return _stored(late, "late_report_hours", late.schema)
 
 
 def coverage_filter(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,9 @@
 all raw rows of closed hours.  Raw tables are append-only, so an hour needs
 recomputing exactly when its raw row count differs from the count its rollup
 covers (``sum(ship_id_count)``): new hours, and hours that received late rows
-after they were rolled up.  Only those hour partitions are overwritten, with
-dynamic partition overwrite, so a rerun on the same input writes nothing and
-an hour never holds two rollups.  Medians and modes cannot be merged from a
+after they were rolled up.  Only those hours are replaced, each as a whole once its
+new rows are complete (see :mod:`tidewatch.sources.parts`), so a rerun on the same
+input writes nothing and an hour never holds two rollups.  Medians and modes cannot be merged from a
 finished rollup, which is why a changed hour is recomputed from its raw rows.
 """
 
@@ -21,8 +21,8 @@ from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.operators import anomaly, hourly, summary, tanker
 from tidewatch.operators.raw import hour_before, truncate_hour
-from tidewatch.sources import catalog
-from tidewatch.sources.tables import read_hours, read_parquet, replace_hour_partitions, write_table
+from tidewatch.sources import catalog, parts
+from tidewatch.sources.tables import read_parquet, write_table
 
 END_OF_PERIOD = dt.datetime(2026, 3, 10, 0)
 FIRST_CYCLE = dt.datetime(2026, 2, 20, 1)
@@ -33,30 +33,34 @@ def utc_lit(ts: dt.datetime):
     return F.lit(ts.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
-def _changed_hours(raw: DataFrame, rolled: DataFrame | None, boundary: dt.datetime,
-                   candidates: list[tuple] | None = None) -> list[tuple]:
+def _changed_hours(counts: DataFrame, rolled: DataFrame | None, boundary: dt.datetime,
+                   candidates: list[tuple] | None) -> list[tuple]:
+    """Closed hours whose number of raw rows (``counts``) is not what their rollup covers."""
     if candidates is not None:
-        if not candidates:
-            return []
-        sel = F.broadcast(_hours_frame(raw.sparkSession, sorted(candidates)))
-        raw = raw.join(sel, list(HOUR_COLS), "left_semi")
-        rolled = None if rolled is None else rolled.join(sel, list(HOUR_COLS), "left_semi")
-    raw_n = raw.where(hour_before(boundary)).groupBy(*HOUR_COLS).agg(F.count(F.lit(1)).alias("raw_n"))
-    if rolled is None:
-        changed = raw_n
-    else:
-        done = rolled.groupBy(*HOUR_COLS).agg(F.sum("ship_id_count").alias("done_n"))
-        changed = raw_n.join(done, list(HOUR_COLS), "left").where(
-            F.col("done_n").isNull() | (F.col("done_n") != F.col("raw_n")))
+        among = _hours_frame(counts.sparkSession, candidates)
+        counts = counts.join(among, list(HOUR_COLS), "left_semi")
+        rolled = None if rolled is None else rolled.join(among, list(HOUR_COLS), "left_semi")
+    changed = counts.where(hour_before(boundary))
+    if rolled is not None:
+        done = rolled.groupBy(*HOUR_COLS).agg(F.sum("ship_id_count").alias("done"))
+        changed = changed.join(done, list(HOUR_COLS), "left").where(~F.col("done").eqNullSafe(F.col("n")))
     return [tuple(r) for r in changed.select(*HOUR_COLS).collect()]
 
 
+def _counted(raw: DataFrame, candidates: list[tuple] | None) -> DataFrame:
+    """Number of raw rows of each hour, from the rows themselves."""
+    if candidates is not None:
+        raw = raw.join(_hours_frame(raw.sparkSession, candidates), list(HOUR_COLS), "left_semi")
+    return raw.groupBy(*HOUR_COLS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def _hours_frame(spark: SparkSession, hours: list[tuple]) -> DataFrame:
     return spark.createDataFrame(hours, "year bigint, month bigint, day bigint, hour bigint")
 
 
 def _rolled(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    return None if catalog.try_read(spark, path, schema) is None else read_hours(spark, path, schema)
+    log = parts.logged(spark, path)
+    return None if log is None else parts.read_parts(spark, path, schema, log)
 
 
 def utc_now() -> dt.datetime:
@@ -64,39 +68,42 @@ def utc_now() -> dt.datetime:
 
 
 def refresh_rollup(raw: DataFrame, rollup_path: str, schema, rollup, boundary: dt.datetime,
-                   candidates: list[tuple] | None = None) -> list[tuple]:
+                   candidates: list[tuple] | None = None, counts: DataFrame | None = None) -> list[tuple]:
     """Recompute the hours of one rollup table whose raw rows changed; returns those hours.
 
-    The list of changed hours is one row per hour of the period, so it is
-    collected and broadcast back as a semi join that selects the raw rows to
-    roll up (and prunes raw hour folders when the raw table is partitioned).
-    With ``candidates`` only those hours are compared, so a run triggered by
-    new rows touches the hours they fall in, not the whole history.
+    The list of changed hours has one row per hour of the period and selects the
+    raw rows to roll up (and prunes raw hour folders when the raw table is
+    partitioned).  With ``candidates`` only those hours are compared.  ``counts``
+    (``year, month, day, hour, n``) gives the number of raw rows where it is known;
+    otherwise they are counted.
     """
+    if candidates == []:
+        return []
     spark = raw.sparkSession
-    rolled = _rolled(spark, rollup_path, schema)
-    hours = _changed_hours(raw, rolled, boundary, candidates)
+    hours = _changed_hours(_counted(raw, candidates) if counts is None else counts,
+                           _rolled(spark, rollup_path, schema), boundary, candidates)
     if hours:
         selected = raw.join(F.broadcast(_hours_frame(spark, hours)), list(HOUR_COLS), "left_semi")
-        replace_hour_partitions(rollup(selected), rollup_path, hours)
+        parts.write_part(rollup(selected), rollup_path, hours=hours)
     return hours
 
 
-def refresh_hours(positions: DataFrame, statics: DataFrame, state_dir: str,
-                  as_of: dt.datetime | None = None, candidates: list[tuple] | None = None) -> set[tuple]:
+def refresh_hours(positions: DataFrame, statics: DataFrame, state_dir: str, as_of: dt.datetime | None = None,
+                  candidates: list[tuple] | None = None,
+                  counts: tuple[DataFrame | None, DataFrame | None] = (None, None)) -> set[tuple]:
     """Bring ``<state_dir>/hourly_positions`` and ``hourly_statics`` up to date as of ``as_of`` (now by default).
 
     An hour is closed when it starts before the hour containing ``as_of``;
     open hours are held back and picked up by a later run.  ``candidates``
-    limits the comparison to those hours (None compares every hour).  Returns
-    the hours recomputed in either table.
+    limits the comparison to those hours (None compares every hour); ``counts``
+    are the raw row counts of both tables, as :func:`refresh_rollup` takes them.
+    Returns the hours recomputed in either table.
     """
     boundary = truncate_hour(as_of or utc_now())
-    changed = set(refresh_rollup(positions, f"{state_dir}/hourly_positions", sch.HOURLY_POSITIONS,
-                                 hourly.hourly_positions, boundary, candidates))
-    changed |= set(refresh_rollup(statics, f"{state_dir}/hourly_statics", sch.HOURLY_STATICS,
-                                  hourly.hourly_statics, boundary, candidates))
-    return changed
+    tables = [(positions, "hourly_positions", sch.HOURLY_POSITIONS, hourly.hourly_positions, counts[0]),
+              (statics, "hourly_statics", sch.HOURLY_STATICS, hourly.hourly_statics, counts[1])]
+    return {h for raw, name, schema, rollup, n in tables
+            for h in refresh_rollup(raw, f"{state_dir}/{name}", schema, rollup, boundary, candidates, n)}
 
 
 def rollups(spark: SparkSession, state_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
@@ -116,7 +123,7 @@ def refresh_tanker_hours(spark: SparkSession, state_dir: str, hours: set[tuple],
     sel = F.broadcast(_hours_frame(spark, sorted(hours)))
     th = tanker.tanker_hours(pos.join(sel, list(HOUR_COLS), "left_semi"),
                              stat.join(sel, list(HOUR_COLS), "left_semi"))
-    replace_hour_partitions(th, out_path, sorted(hours))
+    parts.write_part(th, out_path, hours=sorted(hours))
 
 
 def batch_cycle(positions: DataFrame, statics: DataFrame, state_dir: str,
@@ -137,9 +144,16 @@ def batch_cycle(positions: DataFrame, statics: DataFrame, state_dir: str,
     write_table(th, th_path, tuple(HOUR_COLS))
     catalog.publish(spark, state_dir, "tanker_hours", th_path, as_of)
 
+    return rebuild_ship_tables(read_parquet(spark, th_path, sch.TANKER_HOURS), state_dir, as_of, seed)
+
+
+def rebuild_ship_tables(tanker_hours: DataFrame, state_dir: str, as_of: dt.datetime, seed: int = 42,
+                        source: int | None = None) -> DataFrame:
+    """Rebuild the ship summary and then the anomalies, publishing each when complete; returns the summary."""
+    spark = tanker_hours.sparkSession
     sm_path = catalog.new_version_path(state_dir, "ship_summary")
-    write_table(summary.ship_summary(read_parquet(spark, th_path, sch.TANKER_HOURS)), sm_path, ("type",))
-    catalog.publish(spark, state_dir, "ship_summary", sm_path, as_of)
+    write_table(summary.ship_summary(tanker_hours), sm_path, ("type",))
+    catalog.publish(spark, state_dir, "ship_summary", sm_path, as_of, source)
     ship_summary = read_parquet(spark, sm_path, sch.SHIP_SUMMARY)
 
     an_path = catalog.new_version_path(state_dir, "anomalies")
@@ -149,7 +163,7 @@ def batch_cycle(positions: DataFrame, statics: DataFrame, state_dir: str,
         z = anomaly.standardize(ship_summary.select("ship_id", *anomaly.FEATURES), anomaly.FEATURES)
         flagged, _ = anomaly.detect(z, anomaly.FEATURES, seed)
     flagged.write.mode("overwrite").parquet(an_path)
-    catalog.publish(spark, state_dir, "anomalies", an_path, as_of)
+    catalog.publish(spark, state_dir, "anomalies", an_path, as_of, source)
     return ship_summary
 
 

@@ -15,12 +15,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-# JVM methods above 8000 bytes of bytecode are never JIT-compiled.  Whole-stage
-# code for wide decoding projections and aggregates exceeds that, and then runs
-# interpreted, several times slower than Spark's non-fused operators.
-HUGE_METHOD_LIMIT = "8000"
-
-
 def use_utc(spark: SparkSession) -> None:
     """Hour keys are UTC parts of timestamps, so the session must run in UTC."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -41,16 +35,6 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
-def jit_sized_codegen(spark: SparkSession):
-    """Within the block, fuse only operators whose generated methods the JIT can compile.
-
-    Used around actions that decode feed frames: their wide projections of
-    VARIANT lookups generate methods above the JIT limit, which then run
-    interpreted; the unfused operators are several times faster there.
-    """
-    return session_setting(spark, "spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

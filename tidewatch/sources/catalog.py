@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.sources.parts import try_read
 from tidewatch.sources.tables import read_parquet
 
-_PUBLISHED = "table string, seq bigint, path string, as_of timestamp"
+_PUBLISHED = "table string, seq bigint, path string, as_of timestamp, source bigint"
 _RUNS = "job string, as_of timestamp, finished_at timestamp"
 
 
@@ -26,18 +26,6 @@ def _utc(ts: dt.datetime) -> dt.datetime:
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
-def try_read(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The dataset at ``path`` read with ``schema``, or None if nothing was written there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def new_version_path(state_dir: str, table: str) -> str:
     return f"{state_dir}/{table}/v-{uuid.uuid4().hex}"
 
@@ -48,24 +36,36 @@ def read_current(spark: SparkSession, state_dir: str, table: str, schema) -> Dat
     return None if path is None else read_parquet(spark, path, schema)
 
 
-def publish(spark: SparkSession, state_dir: str, table: str, path: str, as_of: dt.datetime) -> None:
-    """Make ``path`` (completely written) the current version of ``table``."""
+def publish(spark: SparkSession, state_dir: str, table: str, path: str, as_of: dt.datetime,
+            source: int | None = None) -> None:
+    """Make ``path`` (completely written) the current version of ``table``.
+
+    ``source`` may record which change of another table it was made from.
+    """
     log = try_read(spark, f"{state_dir}/_published", _PUBLISHED)
     seq = 0
     if log is not None:
         last = log.where(F.col("table") == table).agg(F.max("seq")).first()[0]
         seq = 0 if last is None else last + 1
-    (spark.createDataFrame([(table, seq, path, _utc(as_of))], _PUBLISHED)
+    (spark.createDataFrame([(table, seq, path, _utc(as_of), source)], _PUBLISHED)
      .coalesce(1).write.mode("append").parquet(f"{state_dir}/_published"))
 
 
+def _latest(spark: SparkSession, state_dir: str, table: str) -> Row | None:
+    log = try_read(spark, f"{state_dir}/_published", _PUBLISHED)
+    return None if log is None else log.where(F.col("table") == table).orderBy(F.col("seq").desc()).first()
+
+
 def current(spark: SparkSession, state_dir: str, table: str) -> str | None:
     """Folder of the latest published version of ``table``, or None."""
-    log = try_read(spark, f"{state_dir}/_published", _PUBLISHED)
-    if log is None:
-        return None
-    row = log.where(F.col("table") == table).orderBy(F.col("seq").desc()).select("path").first()
-    return None if row is None else row[0]
+    row = _latest(spark, state_dir, table)
+    return None if row is None else row["path"]
+
+
+def current_source(spark: SparkSession, state_dir: str, table: str) -> int | None:
+    """The ``source`` given with the latest published version of ``table``, or None."""
+    row = _latest(spark, state_dir, table)
+    return None if row is None else row["source"]
 
 
 def record_run(spark: SparkSession, state_dir: str, job: str, as_of: dt.datetime) -> None:

@@ -9,11 +9,11 @@ hour partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
 from tidewatch.session import use_utc
+from tidewatch.sources import parts
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,45 +28,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a dataset written by a job (partitioned or not) with its schema."""
-    cols = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    """Read a dataset written by a job (partitioned, kept in parts or neither) with its schema."""
+    log = parts.logged(spark, path)
+    if log is not None:
+        return parts.read_parts(spark, path, schema, log)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def read_hours(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a dataset kept by :func:`replace_hour_partitions`, without its markers of empty hours."""
-    return read_parquet(spark, path, schema).where(F.col("ship_id").isNotNull())
-
-
-def write_hour_partitions(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_hour_partitions(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by hour.
 
     A rebalance on the hour columns clusters each hour's rows into few tasks,
     so an hour folder gets few files, while adaptive execution splits an hour
-    too big for one task instead of sending it all to one writer.  With
-    ``mode='overwrite'`` and dynamic partition overwrite on, only the hours
-    present in ``df`` are replaced.
-    """
-    (df.hint("rebalance", *HOUR_COLS)
-       .write.mode(mode).partitionBy(*HOUR_COLS).parquet(path))
-
-
-def replace_hour_partitions(df: DataFrame, path: str, hours: list[tuple]) -> None:
-    """Make ``df`` the content of the given hour partitions, keeping the others.
-
-    Spark replaces only partitions that receive rows, so each hour also gets a
-    marker without ship_id; an hour that has lost all its rows then really is
-    empty.  Read such a dataset with :func:`read_hours`.
+    too big for one task instead of sending it all to one writer.
     """
-    markers = df.sparkSession.createDataFrame(hours, "year bigint, month bigint, day bigint, hour bigint")
-    df = df.unionByName(markers, allowMissingColumns=True)
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_hour_partitions(df, path, "overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    df.hint("rebalance", *HOUR_COLS).write.mode("overwrite").partitionBy(*HOUR_COLS).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -1,29 +1,32 @@
-"""Continuous ingestion of the landed feed, and hourly rollups as hours close.
-
-Ingestion is three stateless streaming queries over the same landed frames,
-each writing an hour-partitioned Parquet file sink (positions, statics) or a
-plain one (rejects).  File sinks commit every micro-batch in their metadata
-log together with the checkpointed source offsets, so a query stopped at any
-point and restarted from its checkpoint neither loses nor repeats a frame.
-Frames that land late are ordinary rows of a later micro-batch.
-
-The rollups follow the raw sinks as a second stream.  Each of its
-micro-batches runs :func:`tidewatch.plans.refresh.refresh_hours` for the
-hours its new raw rows fall in, plus hours held back as open before: hours
-that closed (by the clock) and whose raw row count changed are recomputed
-from their raw rows and their partitions replaced, so a late frame updates
-its hour instead of being dropped, and reruns are idempotent.
-Keeping medians and modes exact this way needs no unbounded streaming state:
-the raw sink is the state.
+"""Continuous ingestion of the landed feed, hourly rollups as hours close, and alerts on unusual tankers.
+
+Ingestion parses each landed frame once and writes positions, statics and rejects
+from it.  Each micro-batch is a part of its table, counted under the number of the
+batch (:mod:`tidewatch.sources.parts`), so a batch that is delivered again after a
+stop replaces what it wrote before: no frame is lost or repeated.  An output folder
+belongs to one checkpoint.  Frames that land late are ordinary rows of a later batch.
+
+The rollups follow the log of these parts, which tells the hours that received
+rows and how many.  Each micro-batch runs :func:`tidewatch.plans.refresh.refresh_hours`
+for those hours, plus hours held back as open before: hours that closed (by the
+clock) and whose raw row count changed are recomputed from their raw rows and
+replaced, so a late frame updates its hour instead of being dropped.  Raw rows of
+other hours are not read.  Keeping medians and modes exact this way needs no
+unbounded streaming state: the raw table is the state.
+
+The anomaly table records which change of the tanker-hours it was made from.
+While that is not the latest one a rebuild is owed, also after a stop.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
@@ -31,8 +34,7 @@ from tidewatch.operators import ingest
 from tidewatch.operators.raw import truncate_hour
 from tidewatch.plans import refresh
 from tidewatch.plans.refresh import utc_now
-from tidewatch.session import jit_sized_codegen
-from tidewatch.sources import catalog
+from tidewatch.sources import catalog, parts
 from tidewatch.sources.tables import read_parquet
 
 Clock = Callable[[], dt.datetime]
@@ -50,68 +52,81 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, partition: bool, available_now: bool):
-    w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if partition:
-        w = w.partitionBy(*HOUR_COLS)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+def _triggered(writer: DataStreamWriter, available_now: bool, every: str) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
-def start_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> list:
-    """Start the three ingestion queries; returns them (await them to finish a catch-up run)."""
-    decoded = ingest.decode(frames)
-    with jit_sized_codegen(frames.sparkSession):
-        return [
-            _sink(ingest.positions(decoded), f"{out_dir}/positions", f"{checkpoint_dir}/positions", True,
-                  available_now),
-            _sink(ingest.statics(decoded), f"{out_dir}/statics", f"{checkpoint_dir}/statics", True,
-                  available_now),
-            _sink(ingest.rejects(decoded), f"{out_dir}/rejects", f"{checkpoint_dir}/rejects", False,
-                  available_now),
-        ]
+def start_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start ingestion into ``positions``, ``statics`` and ``rejects`` under ``out_dir``."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = ingest.decode(batch).persist()
+        outputs = {"positions": ingest.positions, "statics": ingest.statics, "rejects": ingest.rejects}
+        try:
+            for name, rows_of in outputs.items():
+                parts.write_part(rows_of(decoded), f"{out_dir}/{name}", key=str(batch_id))
+        finally:
+            decoded.unpersist()
+
+    return _triggered(frames.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/ingest"),
+                      available_now, "1 minute")
 
 
 def run_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Process every frame landed so far and stop (a catch-up run of the continuous job)."""
-    for q in start_ingest(frames, out_dir, checkpoint_dir, available_now=True):
-        q.awaitTermination()
+    start_ingest(frames, out_dir, checkpoint_dir, available_now=True).awaitTermination()
 
 
 def raw_sinks(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Batch views of the committed position and static sinks."""
+    """Batch views of the position and static reports ingested so far."""
     return (read_parquet(spark, f"{out_dir}/positions", sch.POSITIONS),
             read_parquet(spark, f"{out_dir}/statics", sch.STATICS))
 
 
 def start_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str,
-                  clock: Clock = utc_now, tanker_hours_path: str | None = None,
-                  available_now: bool = True):
-    """Follow the raw sinks and keep the hourly rollups (and tanker-hours) of closed hours current.
+                  clock: Clock = utc_now, tanker_hours_path: str | None = None, anomaly_seed: int | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Follow the ingested reports and keep the hourly rollups (and tanker-hours) of closed hours current.
 
     ``clock`` gives the time that decides which hours are closed; it is the
-    wall clock for a live feed.  With ``tanker_hours_path`` the tanker-hour
-    partitions of every recomputed hour are replaced as well, so a ship-hour
-    whose static report lands late appears when it arrives.
+    wall clock for a live feed.  With ``tanker_hours_path`` the tanker-hours of
+    every recomputed hour are replaced as well, so a ship-hour whose static report
+    lands late appears when it arrives.  With ``anomaly_seed`` too, the ship
+    summary and the anomalies under ``state_dir`` are rebuilt after each change.
     """
-    changes = (spark.readStream.schema(sch.POSITIONS).parquet(f"{out_dir}/positions").select(*HOUR_COLS)
-               .unionByName(spark.readStream.schema(sch.STATICS).parquet(f"{out_dir}/statics")
-                            .select(*HOUR_COLS)))
+    log = lambda name: spark.readStream.schema(parts.LOG).parquet(f"{out_dir}/{name}/_parts").select(*HOUR_COLS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = {tuple(r) for r in batch.select(*HOUR_COLS).distinct().collect()}
-        _roll_up(spark, out_dir, state_dir, touched, clock(), tanker_hours_path)
+        touched = {tuple(r) for r in batch.distinct().collect()}
+        _roll_up(spark, out_dir, state_dir, touched, clock(), tanker_hours_path, anomaly_seed)
+
+    changes = log("positions").unionByName(log("statics"))
+    return _triggered(changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups"),
+                      available_now, "5 minutes")
+
 
-    w = changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 minutes")
-    return w.start()
+def start_hour_clock(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str,
+                     clock: Clock = utc_now, tanker_hours_path: str | None = None, anomaly_seed: int | None = None,
+                     every: str = "5 minutes") -> StreamingQuery:
+    """Beside a live :func:`start_rollups`, roll up hours that close while no file lands."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def on_tick(batch: DataFrame, batch_id: int) -> None:
+        _roll_up(spark, out_dir, state_dir, set(), clock(), tanker_hours_path, anomaly_seed)
+
+    return _triggered(ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", f"{checkpoint_dir}/clock"),
+                      False, every)
 
 
 _PENDING = T.StructType([T.StructField(c, T.LongType()) for c in HOUR_COLS])
 
 
+# The rollup stream and the hour clock take turns.
+_turn = threading.Lock()
+
+
 def _roll_up(spark: SparkSession, out_dir: str, state_dir: str, touched: set[tuple], now: dt.datetime,
-             tanker_hours_path: str | None) -> None:
+             tanker_hours_path: str | None, anomaly_seed: int | None = None) -> None:
     """Bring the touched hours, and those held back before, up to date if they have closed.
 
     The list of held-back hours changes only after all tables are written, and a
@@ -119,14 +134,30 @@ def _roll_up(spark: SparkSession, out_dir: str, state_dir: str, touched: set[tup
     written twice ends the same.  Tanker-hours are rebuilt for every such
     hour, not only where a rollup changed in this run.
     """
-    candidates = sorted(touched | set(_pending(spark, state_dir)))
-    boundary = truncate_hour(now)
-    closed = [h for h in candidates if dt.datetime(*h) < boundary]
-    if closed:
-        refresh.refresh_hours(*raw_sinks(spark, out_dir), state_dir, now, closed)
-        if tanker_hours_path is not None:
-            refresh.refresh_tanker_hours(spark, state_dir, set(closed), tanker_hours_path)
-    _save_pending(spark, state_dir, candidates[len(closed):], now)
+    with _turn:
+        held = set(_pending(spark, state_dir))
+        candidates = sorted(touched | held)
+        boundary = truncate_hour(now)
+        closed = [h for h in candidates if dt.datetime(*h) < boundary]
+        if closed:
+            logs = (parts.logged(spark, f"{out_dir}/{name}") for name in ("positions", "statics"))
+            refresh.refresh_hours(*raw_sinks(spark, out_dir), state_dir, now, closed,
+                                  tuple(parts.rows_by_hour(log) for log in logs))
+            if tanker_hours_path is not None:
+                refresh.refresh_tanker_hours(spark, state_dir, set(closed), tanker_hours_path)
+        if tanker_hours_path is not None and anomaly_seed is not None:
+            _rebuild_if_owed(spark, state_dir, tanker_hours_path, now, anomaly_seed)
+        still_open = candidates[len(closed):]
+        if set(still_open) != held:
+            _save_pending(spark, state_dir, still_open, now)
+
+
+def _rebuild_if_owed(spark: SparkSession, state_dir: str, tanker_hours_path: str, now: dt.datetime, seed: int) -> None:
+    """Rebuild ship summary and anomalies unless they were made from the latest tanker-hours."""
+    change = parts.last_change(spark, tanker_hours_path)
+    if change >= 0 and catalog.current_source(spark, state_dir, "anomalies") != change:
+        hours = read_parquet(spark, tanker_hours_path, sch.TANKER_HOURS)
+        refresh.rebuild_ship_tables(hours, state_dir, now, seed, change)
 
 
 def _pending(spark: SparkSession, state_dir: str) -> list[tuple]:
@@ -141,8 +172,9 @@ def _save_pending(spark: SparkSession, state_dir: str, hours: list[tuple], now:
     catalog.publish(spark, state_dir, "pending_hours", path, now)
 
 
-def run_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str,
-                clock: Clock = utc_now, tanker_hours_path: str | None = None) -> None:
-    start_rollups(spark, out_dir, state_dir, checkpoint_dir, clock, tanker_hours_path).awaitTermination()
+def run_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_dir: str, clock: Clock = utc_now,
+                tanker_hours_path: str | None = None, anomaly_seed: int | None = None) -> None:
+    """Roll up everything ingested so far and stop."""
+    start_rollups(spark, out_dir, state_dir, checkpoint_dir, clock, tanker_hours_path, anomaly_seed).awaitTermination()
     # Hours that closed since the last landed file are picked up without new input.
-    _roll_up(spark, out_dir, state_dir, set(), clock(), tanker_hours_path)
+    _roll_up(spark, out_dir, state_dir, set(), clock(), tanker_hours_path, anomaly_seed)
