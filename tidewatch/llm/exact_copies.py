@@ -79,8 +79,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Rows are numbered, so each is judged by itself whether or not its doc_id is
     missing or repeated.
     """
-    rows = numbered(docs, "exact_copies", *_size())
-    alike = _alike(rows.select("row", "length", "prefix"))
+    rows = numbered(docs, "exact_copies")
+    sizes = rows.select("row", F.col("doc.text").alias("text")).select("row", *_size())
+    alike = _alike(stored(sizes, "exact_copies"))
     digests = stored(rows.join(alike.select("row"), "row", "left_semi")
                      .select("row", "doc.doc_id", text_digest("doc.text").alias("text_sha256")), "exact_copies")
     first = digests.groupBy("text_sha256").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))

@@ -112,7 +112,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest doc_id."""
-    rows = numbered(docs, "near_copies", fingerprint("text", shingle_words).alias("fp"))
-    first = _first_rows(rows.select("row", "doc.doc_id", "fp")).select("first.row").distinct()
-    dropped = rows.select("row").join(first, "row", "left_anti")
+    rows = numbered(docs, "near_copies")
+    prints = stored(rows.select("row", "doc.doc_id", fingerprint("doc.text", shingle_words).alias("fp")), "near_copies")
+    first = _first_rows(prints).select("first.row").distinct()
+    dropped = prints.select("row").join(first, "row", "left_anti")
     return rows.join(dropped, "row", "left_anti").select("doc.*")

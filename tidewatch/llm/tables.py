@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame, job: str, *more: Column) -> DataFrame:
-    """``doc``, all columns of a row, with a number ``row`` of its own and the columns ``more``, stored."""
-    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), *more), job)
+    """``doc``, all columns of a row, with a ``row`` of its own and the columns ``more``.
+
+    ``row`` is the same whenever the result is read.  Rows of files are named by file
+    and place, so their texts are not stored again; others are numbered and stored.
+    """
+    doc = F.struct("*").alias("doc")
+    try:
+        return docs.select(doc, F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), *more)
+    except AnalysisException as missing:
+        if not missing.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+    return stored(docs.select(doc, F.struct(F.monotonically_increasing_id()).alias("row"), *more), job)
 
 
 def fold_of(doc_id: Column) -> Column:
