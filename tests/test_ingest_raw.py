@@ -85,7 +85,7 @@ def test_late_frames_against_brute_force(spark):
     df = spark.createDataFrame([(o, t.replace(tzinfo=dt.timezone.utc)) for o, t in frames],
                                "msg_offset bigint, received_at timestamp")
     readable = df.selectExpr("msg_offset", "received_at", "'position' AS kind")
-    got = sorted(r.msg_offset for r in raw.late_frames(df, readable, block_width=300).collect())
+    got = sorted(r.msg_offset for r in raw.late_frames(readable, block_width=300).collect())
     expected, seen = [], None
     for o, t in frames:
         hour_end = t.replace(minute=0, second=0) + dt.timedelta(hours=1)

@@ -97,7 +97,7 @@ def detect(features: DataFrame, cols: list[str], seed: int, trees: int = 100,
     reasons.  Both are empty when no ship is flagged.
     """
     checkpoint_root(features.sparkSession)
-    scored = scores(features, cols, seed, trees, contamination).checkpoint()
+    scored = scores(features, cols, seed, trees, contamination)
     flagged = scored.withColumn("anomaly", round3(F.col("anomaly"))).where(F.col("anomaly") < 0).checkpoint()
     if flagged.isEmpty():
         spark = features.sparkSession

@@ -84,8 +84,8 @@ def repeated_rows(df: DataFrame, source: str) -> DataFrame:
             .select(F.lit(source).alias("source"), *HOUR_COLS, "hour_rows", "extra_rows", "ships"))
 
 
-def late_frames(frames: DataFrame, readable: DataFrame, block_width: int = 1_000_000) -> DataFrame:
-    """Readable frames that landed after their hour had closed.
+def late_frames(frames: DataFrame, block_width: int = 1_000_000) -> DataFrame:
+    """Frames with a report that landed after their hour had closed.
 
     A frame is late when an earlier-landed frame (smaller ``msg_offset``) was
     received at or after the end of the frame's own hour.  The running
@@ -96,27 +96,18 @@ def late_frames(frames: DataFrame, readable: DataFrame, block_width: int = 1_000
     is broadcast (one row per block, about 16 bytes each), and within a block
     a window over the block's own rows finishes the prefix.
 
-    ``frames`` holds every landed frame (``msg_offset``, ``received_at``);
-    ``readable`` holds the frames that gave a report, with ``msg_offset``,
-    ``received_at`` and ``kind``.
+    ``frames`` holds every landed frame: ``msg_offset``, ``received_at`` and
+    ``kind``, NULL for those that gave no report.
     """
-    lo, hi = frames.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    if lo is None:
-        return readable.limit(0).withColumn("seen_before", F.lit(None).cast("timestamp"))
     width = max(1, int(block_width))
-    with_block = frames.select("msg_offset", "received_at").withColumn(
-        "block", F.floor((F.col("msg_offset") - F.lit(lo)) / F.lit(width)).cast("long"))
-    block_max = with_block.groupBy("block").agg(F.max("received_at").alias("bmax"))
-    prefix = block_max.select(
-        "block", F.max("bmax").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_block"))
+    blocks = frames.withColumn("block", F.floor(F.col("msg_offset") / width))
+    prefix = blocks.groupBy("block").agg(F.max("received_at").alias("latest")).select(
+        "block", F.max("latest").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before_block"))
     in_block = Window.partitionBy("block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    seen = (with_block.withColumn("within", F.max("received_at").over(in_block))
-            .join(F.broadcast(prefix), "block", "left")
-            .select("msg_offset", F.greatest("within", "before_block").alias("seen_before")))
-    df = readable.join(seen, "msg_offset", "inner")
+    seen = blocks.withColumn("within", F.max("received_at").over(in_block)).join(F.broadcast(prefix), "block")
     hour_end = F.date_trunc("hour", F.col("received_at")) + F.expr("INTERVAL 1 HOUR")
-    return df.where(F.col("seen_before") >= hour_end)
+    return seen.where(F.col("kind").isNotNull() & (F.greatest("within", "before_block") >= hour_end)).drop(
+        "block", "within", "before_block")
 
 
 def late_report_hours(late: DataFrame) -> DataFrame:

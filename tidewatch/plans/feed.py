@@ -58,9 +58,9 @@ def late_report_hours(spark: SparkSession, root: str) -> DataFrame:
     # A position frame yields a report only inside the coverage box.
     inside = ingest.within_box(F.col("position.latitude"), F.col("position.longitude"))
     kind = F.when(inside, "position").when(F.col("static").isNotNull(), "static")
-    kinds = decoded.select("msg_offset", "received_at", kind.alias("kind")).where("kind IS NOT NULL")
-    frames = read_table(spark, root, "ais_feed").select("msg_offset", "received_at")
-    late = raw.late_report_hours(raw.late_frames(frames, kinds))
+    # The kinds are stored, so the payloads are read once for the two passes over the frames.
+    frames = decoded.select("msg_offset", "received_at", kind.alias("kind"))
+    late = raw.late_report_hours(raw.late_frames(_stored(frames, "landed_frames", frames.schema)))
     return _stored(late, "late_report_hours", late.schema)
 
 

@@ -22,6 +22,8 @@ from tidewatch.sources.watchlists import parse_watchlists
 # Grid cell size (degrees) used to pair points with the areas whose bounding box covers them.
 AREA_CELL_DEGREES = 1.0
 
+CSV_TIME = "yyyy-MM-dd HH:mm:ss"
+
 
 def _stored_or(build, spark: SparkSession, root: str, state_dir: str | None, table: str, schema) -> DataFrame:
     """The version of ``table`` published under ``state_dir``, or else what ``build`` makes from the raw tables."""
@@ -91,22 +93,25 @@ def export_fleet_csv(spark: SparkSession, root: str, path: str | None = None) ->
     NULL is written as an empty field and an empty string as ``""``; text with
     commas, quotes or line breaks is quoted (quotes doubled); surrounding
     spaces are kept.  Returns the rows as read back from the file.
-    The table has one row per tanker, so it is written as a single file.
+    The table is written in parallel, in parts that continue each other; only the
+    first begins with the header, so the parts in order of their names are one CSV.
     """
     path = path or new_workspace(spark, "export_fleet_csv")
-    opts = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
-    (_annotated(spark, root).orderBy("ship_id").coalesce(1)
-     .write.mode("overwrite").options(**opts).csv(path))
-    # Reading back, a quoted empty field is an empty string and an unquoted one is NULL.
+    opts = {"quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table = _annotated(spark, root)
+    written = lambda f: (F.date_format(f.name, CSV_TIME) if f.dataType.simpleString() == "timestamp"
+                         else F.col(f.name).cast("string")).alias(f.name)
+    lines = table.select(F.struct(F.lit(1), "ship_id").alias("_place"), *map(written, table.schema))
+    header = spark.range(1).select(F.struct(F.lit(0), F.lit(0).cast("long")).alias("_place"), *map(F.lit, table.columns))
+    header.union(lines).orderBy("_place").drop("_place").write.mode("overwrite").options(**opts).csv(path)
+    # Reading back, a quoted empty field is an empty string and an unquoted one is NULL; the header has no ship id.
     marker = "\u0001"
-    schema = _annotated(spark, root).schema
-    back = (spark.read.schema(schema).options(**{**opts, "emptyValue": marker}).option("multiLine", "true")
-            .csv(path))
+    back = (spark.read.schema(table.schema).options(**{**opts, "emptyValue": marker}, multiLine="true", timestampFormat=CSV_TIME)
+            .csv(path).where("ship_id IS NOT NULL"))
     return back.select(*[
         F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if f.dataType.simpleString() == "string" else F.col(f.name) for f in schema.fields]).orderBy("ship_id")
+        if f.dataType.simpleString() == "string" else F.col(f.name) for f in table.schema]).orderBy("ship_id")
 
 
 def save_annotations(spark: SparkSession, root: str) -> DataFrame:
