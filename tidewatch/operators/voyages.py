@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import hour_start
+from tidewatch.operators.movements import distance_km, valid_reports
 from tidewatch.operators.summary import with_region_flags
 
 REGIONS = ("black_sea", "north_west_russia")
@@ -83,3 +84,43 @@ def port_calls(hours: DataFrame, around_hours: int = 12, max_speed: float = 0.5,
         "ship_id", "first_hour", "last_hour", "hours", F.col("first_change.previous").alias("old_destination"),
         F.col("last_change.name").alias("new_destination"), F.col("first_laden.draught").alias("draught_before"),
         F.col("last_laden.draught").alias("draught_after"))
+
+
+def stops(hours: DataFrame, max_speed: float = 0.5, max_silence: int = 6) -> DataFrame:
+    """Every call with the port the ship had last declared before it: ``ship_id, first_hour, last_hour, port``.
+
+    ``hours`` is as for :func:`port_calls`.  Of names joined by ``>`` the last counts.
+    """
+    before = Window.partitionBy("ship_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    name = F.upper(F.trim(F.substring_index("destination", ">", -1)))
+    named = with_calls(hours, max_speed, max_silence).withColumn(
+        "bound_for", F.last(F.when(name != "", name), ignorenulls=True).over(before))
+    return (named.where("call IS NOT NULL").groupBy("ship_id", "call")
+            .agg(F.min("at").alias("first_hour"), F.max("at").alias("last_hour"), F.min_by("bound_for", "at").alias("port"))
+            .drop("call"))
+
+
+def _middle(*group: str) -> list[Column]:
+    return [F.median(c).alias(c) for c in group]
+
+
+def destination_check(calls: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far from its declared port each ship really stopped, ports lying where most ships stop for them.
+
+    ``calls`` come from :func:`stops`, ``positions`` are raw reports.  A stop lies at
+    the median position of the ship's reports in its hours.  Each ship has one vote
+    for the place of a port, so a ship that calls often does not move it.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    asked = calls.where("port IS NOT NULL").select("*", F.explode(F.sequence("first_hour", "last_hour", hour)).alias("at"))
+    reports = valid_reports(positions).withColumn("at", F.date_trunc("hour", "time"))
+    place = ("latitude", "longitude")
+    lay = asked.join(reports, ["ship_id", "at"]).groupBy("ship_id", "first_hour", "last_hour", "port").agg(*_middle(*place))
+    votes = lay.groupBy("port", "ship_id").agg(*_middle(*place))
+    ports = votes.groupBy("port").agg(*_middle(*place), F.count(F.lit(1)).alias("port_ships")).select(
+        "port", "port_ships", F.struct(*place).alias("lies"))
+    apart = distance_km(F.struct(*place), F.col("lies"))
+    distance = F.when(apart < 0.001, 0.0).otherwise(apart)
+    spread = votes.join(ports, "port").groupBy("port").agg(F.median(distance).alias("spread_km"))
+    return lay.join(ports, "port").join(spread, "port").select(
+        "ship_id", "first_hour", "last_hour", "port", *place, distance.alias("distance_km"), "port_ships", "spread_km")
