@@ -29,6 +29,11 @@ HOURS = "year long, month long, day long, hour long"
 LOG = f"key string, seq long, part string, n_rows long, {HOURS}"
 
 
+def schema_of(columns: str) -> T.StructType:
+    """The schema written as ``name type, ...``."""
+    return T.StructType.fromDDL(columns)
+
+
 def try_read(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The dataset at ``path`` read with ``schema``, or None if nothing was written there yet."""
     try:

@@ -52,7 +52,7 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def _triggered(writer: DataStreamWriter, available_now: bool, every: str) -> StreamingQuery:
+def triggered(writer: DataStreamWriter, available_now: bool, every: str) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
@@ -68,7 +68,7 @@ def start_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str, available
         finally:
             decoded.unpersist()
 
-    return _triggered(frames.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/ingest"),
+    return triggered(frames.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/ingest"),
                       available_now, "1 minute")
 
 
@@ -101,7 +101,7 @@ def start_rollups(spark: SparkSession, out_dir: str, state_dir: str, checkpoint_
         _roll_up(spark, out_dir, state_dir, touched, clock(), tanker_hours_path, anomaly_seed)
 
     changes = log("positions").unionByName(log("statics"))
-    return _triggered(changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups"),
+    return triggered(changes.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{checkpoint_dir}/rollups"),
                       available_now, "5 minutes")
 
 
@@ -114,7 +114,7 @@ def start_hour_clock(spark: SparkSession, out_dir: str, state_dir: str, checkpoi
     def on_tick(batch: DataFrame, batch_id: int) -> None:
         _roll_up(spark, out_dir, state_dir, set(), clock(), tanker_hours_path, anomaly_seed)
 
-    return _triggered(ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", f"{checkpoint_dir}/clock"),
+    return triggered(ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", f"{checkpoint_dir}/clock"),
                       False, every)
 
 
