@@ -11,7 +11,6 @@ from tests.test_hourly_summary import utc
 from tidewatch.operators import hulls, linking, voyages
 from tidewatch.plans import dossiers
 from tidewatch.plans import voyages as jobs
-from tidewatch.session import checkpoint_root
 
 
 @pytest.mark.parametrize("job,sql,keys", [
@@ -51,7 +50,6 @@ def plain_tracks(reports):
 
 
 def test_tracks_of_hulls_that_share_an_id(spark):
-    checkpoint_root(spark)
     draw, rows = random.Random(9), []
     for ship in (1, 2):
         for hull in range(3):
@@ -71,7 +69,6 @@ def test_tracks_of_hulls_that_share_an_id(spark):
 
 
 def test_ids_linked_through_others(spark):
-    checkpoint_root(spark)
     at = lambda day: utc(2026, 2, day)
     rows = [(at(1), 9, 9000001, "ALPHA", None), (at(2), 5, 9000001, "beta@@", "C5"), (at(3), 7, 0, " BETA ", "c5 "),
             (at(3), 7, 0, "AAA", "X"), (at(4), 7, 0, "", "X"), (at(5), 1, 0, "BETA", None), (at(5), 2, 12, None, "C5"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import round3
 from tidewatch.operators import forest
-from tidewatch.session import checkpoint_root
+from tidewatch.sources.tables import stored
 
 FEATURES = ["total_hours_avail", "max_time_gap", "destination_count", "true_heading_is511_count"]
 
@@ -96,15 +96,14 @@ def detect(features: DataFrame, cols: list[str], seed: int, trees: int = 100,
     ``per_feature`` the unrounded single-feature decision values behind the
     reasons.  Both are empty when no ship is flagged.
     """
-    checkpoint_root(features.sparkSession)
     scored = scores(features, cols, seed, trees, contamination)
-    flagged = scored.withColumn("anomaly", round3(F.col("anomaly"))).where(F.col("anomaly") < 0).checkpoint()
+    flagged = stored(scored.withColumn("anomaly", round3(F.col("anomaly"))).where(F.col("anomaly") < 0), "flagged_ships")
     if flagged.isEmpty():
         spark = features.sparkSession
         empty = spark.createDataFrame([], "ship_id bigint, anomaly double, anomaly_prob_reason string")
         per = spark.createDataFrame([], "ship_id bigint, " + ", ".join(f"a_{c} double" for c in cols))
         return empty, per
-    per_feature = feature_decisions(flagged, cols, seed, trees, contamination).checkpoint()
+    per_feature = stored(feature_decisions(flagged, cols, seed, trees, contamination), "feature_decisions")
     out = (flagged.select("ship_id", "anomaly").join(per_feature, "ship_id", "inner")
            .select("ship_id", "anomaly", reason(cols).alias("anomaly_prob_reason")))
     return out, per_feature

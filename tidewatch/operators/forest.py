@@ -16,7 +16,7 @@ forest is fitted and scored on its own rows only.
   every tree of its forest with vectorised NumPy.
 * Decision value: the score minus its ``contamination`` quantile (linear
   interpolation) over the forest's rows; negative means among the most
-  isolated.  Scores are checkpointed, so rows walk the trees once.
+  isolated.  Scores are stored, so rows walk the trees once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewatch.session import checkpoint_root
+from tidewatch.sources.tables import stored
 
 # The tree growing and scoring functions run in Python workers.  Pickling this
 # module's functions by value ships them with the task, so executors need only
@@ -215,7 +215,6 @@ def decision(scored: DataFrame, contamination: float = 0.1) -> DataFrame:
 
     The quantiles are one row per forest, broadcast back to the rows.
     """
-    checkpoint_root(scored.sparkSession)
-    scored = scored.checkpoint()
+    scored = stored(scored, "forest_scores")
     return (scored.join(F.broadcast(quantiles(scored, contamination)), "forest", "inner")
             .withColumn("anomaly", F.col("score") - F.col("_offset")).drop("_offset"))

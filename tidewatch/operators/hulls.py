@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators.linking import connected
 from tidewatch.operators.movements import EARTH_RADIUS_KM, HOUR_MICROS, valid_reports
+from tidewatch.sources.tables import stored
 
 PLACE = "struct<time: timestamp, latitude: double, longitude: double>"
 PIECES = f"ship_id long, first {PLACE}, last {PLACE}, after {PLACE}, reports long"
@@ -76,9 +77,9 @@ def hull_tracks(positions: DataFrame, max_hours: int = 6, min_km: float = 10.0,
     def link(day: pd.DataFrame) -> pd.DataFrame:
         return _pieces(day, max_hours, min_km, max_km_per_hour)
 
-    pieces = (reports.withColumn("own", F.to_date("time") == F.col("day")).groupBy("ship_id", "day")
+    pieces = stored(reports.withColumn("own", F.to_date("time") == F.col("day")).groupBy("ship_id", "day")
               .applyInPandas(link, PIECES)
-              .select("ship_id", F.struct("ship_id", "first").alias("piece"), "last", "after", "reports").checkpoint())
+              .select("ship_id", F.struct("ship_id", "first").alias("piece"), "last", "after", "reports"), "hull_tracks")
     earlier = pieces.select("ship_id", F.col("last").alias("after"), F.col("piece").alias("b"))
     groups = connected(pieces.join(earlier, ["ship_id", "after"]).select(F.col("piece").alias("a"), "b"))
     tracks = (pieces.join(groups, pieces["piece"] == groups["node"], "left")

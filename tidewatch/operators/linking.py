@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.movements import plain_identity
-from tidewatch.session import checkpoint_root
+from tidewatch.sources.tables import stored
 
 IMO_NUMBERS = (1_000_000, 9_999_999)
 
@@ -15,11 +15,10 @@ def connected(links: DataFrame) -> DataFrame:
     """``node, group``: the smallest node that each node of ``links`` (``a``, ``b``) reaches.
 
     Each round a node takes the smallest group around it, and then the group of that
-    group, so long chains shorten by half.  Rounds are checkpointed and end when
+    group, so long chains shorten by half.  Rounds are stored and end when
     no group changes.
     """
-    checkpoint_root(links.sparkSession)
-    around = links.union(links.select("b", "a")).distinct().checkpoint()
+    around = stored(links.union(links.select("b", "a")).distinct(), "links")
     groups = around.select(F.col("a").alias("node"), F.col("a").alias("group")).distinct()
     changed = True
     while changed:
@@ -27,7 +26,7 @@ def connected(links: DataFrame) -> DataFrame:
         taken = groups.join(near, groups["node"] == near["a"]).select(
             "node", F.col("group").alias("before"), F.least("group", "near").alias("group"))
         above = taken.select(F.col("node").alias("group"), F.col("group").alias("above"))
-        rounds = taken.join(above, "group").select("node", "before", F.least("group", "above").alias("group")).checkpoint()
+        rounds = stored(taken.join(above, "group").select("node", "before", F.least("group", "above").alias("group")), "links")
         changed = not rounds.where("group != before").isEmpty()
         groups = rounds.select("node", "group")
     return groups

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import HOUR_COLS
 from tidewatch import schemas as sch
-from tidewatch.session import use_utc
+from tidewatch.session import new_workspace, use_utc
 from tidewatch.sources import parts
 
 
@@ -51,3 +51,14 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Later steps then neither repeat the work nor depend on executors that may be
+    lost.  Unlike a checkpoint, which computes its last stage twice, this computes it once.
+    """
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
