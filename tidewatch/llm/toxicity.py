@@ -61,8 +61,8 @@ class ToxicityModel:
         return 1.0 - clean, offending
 
 
-def _marked_terms(texts: DataFrame, min_documents: int, max_terms: int) -> list[str]:
-    """Terms at least three times as frequent in toxic documents as in others."""
+def _marked_terms(texts: DataFrame, min_documents: int) -> list[str]:
+    """All terms at least three times as frequent in toxic documents as in others."""
 
     @F.pandas_udf("array<string>")
     def of(text: pd.Series) -> pd.Series:
@@ -73,7 +73,7 @@ def _marked_terms(texts: DataFrame, min_documents: int, max_terms: int) -> list[
     found = (texts.select("label", F.explode(of("text")).alias("term"))
              .groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"))
              .where((F.col("toxic") >= min_documents) & (rate >= 3))
-             .orderBy(F.desc("toxic"), "term").limit(max_terms))
+             .orderBy(F.desc("toxic"), "term"))
     return [r["term"] for r in found.collect()]
 
 
@@ -108,15 +108,15 @@ def _fit_noisy_or(bags: list[list[list[int]]], labels: np.ndarray, n_terms: int,
     return w, 1 / (1 + math.exp(-leak))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 2_000,
-                 min_documents: int = 3, steps: int = 400, sparsity: float = 0.3) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, min_documents: int = 3,
+                 steps: int = 400, sparsity: float = 0.3) -> ToxicityModel:
     """Train on at most ``max_documents`` labelled documents outside the held-out fold.
 
     Spark finds the terms that occur more in toxic documents; only the
     positions of those terms reach the driver, where the weights are fitted.
     """
     texts = stored(training_texts(docs, labels, "toxic", max_documents), "toxicity")
-    marked = _marked_terms(texts, min_documents, max_terms)
+    marked = _marked_terms(texts, min_documents)
     number = {t: i for i, t in enumerate(marked)}
 
     @F.pandas_udf("array<array<int>>")
