@@ -117,7 +117,7 @@ def test_reach_of_repeated_passages_matches_all_pairs():
         assert repeated_around(contexts, lefts, 7) == expected
 
 
-def test_repeated_bytes_match_counting_every_window(docs_of):
+def test_repeated_bytes_match_counting_every_window(docs_of, monkeypatch):
     passage, other = " ".join(prose(1, 130)), " ".join(prose(2, 90)) + "é"
     texts = [" ".join(prose(10 + k, 60)) + passage + " ".join(prose(40 + k, 60)) for k in range(6)]
     texts += [other * 3, "ab" * 900, None, "", "short", passage[:399], passage[5:410], " ".join(prose(9, 500))]
@@ -131,7 +131,8 @@ def test_repeated_bytes_match_counting_every_window(docs_of):
     for found in places.values():
         for i, s in found if len(found) > 1 else ():
             gone[i].update(range(s, s + 400))
-    for max_group in (25_000, 1):
+    for max_group, hot_share in ((25_000, 1000), (1, 1)):  # a share of 1 leaves no context hot
+        monkeypatch.setattr(repeated_passages, "HOT_SHARE", hot_share)
         rows = {r["doc_id"]: r for r in repeated_passages.remove_repeated_text(docs_of(texts), max_group).collect()}
         for i, d in enumerate(data):
             runs = sum(k - 1 not in gone[i] for k in gone[i])
