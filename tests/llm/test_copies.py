@@ -6,7 +6,7 @@ import re
 
 import xxhash
 
-from tidewatch.llm import exact_copies, near_copies, repeated_passages
+from tidewatch.llm import exact_copies, near_copies, repeated_passages, skew
 from tidewatch.llm.components import components
 from tidewatch.llm.suffixes import repeated_around
 
@@ -131,8 +131,8 @@ def test_repeated_bytes_match_counting_every_window(docs_of, monkeypatch):
     for found in places.values():
         for i, s in found if len(found) > 1 else ():
             gone[i].update(range(s, s + 400))
-    for max_group, hot_share in ((25_000, 1000), (1, 1)):  # a share of 1 leaves no context hot
-        monkeypatch.setattr(repeated_passages, "HOT_SHARE", hot_share)
+    for max_group, hot_rows in ((25_000, 1000), (1, 1)):  # the second time, all that repeats is spread
+        monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
         rows = {r["doc_id"]: r for r in repeated_passages.remove_repeated_text(docs_of(texts), max_group).collect()}
         for i, d in enumerate(data):
             runs = sum(k - 1 not in gone[i] for k in gone[i])

@@ -15,9 +15,8 @@ else, in the same document or another.  Texts are compared as UTF-8 bytes.
    far the longest repeated passages reach.  An anchor with more than
    ``MAX_GROUP`` contexts is not sorted in one task; its stretches are counted by
    content instead, with the same result.
-4. The spans go back to their documents, where they are merged and cut out.  A
-   context that holds more than one in ``HOT_SHARE`` of all anchors is repeated
-   whole, so its anchors know their own reach and are not shuffled to look it up.
+4. The spans go back to their documents, where they are merged and cut out.
+   The most frequent contexts and stretches are spread over many tasks.
 
 Defined cases: a NULL text is empty.  Texts shorter than ``SPAN`` bytes lose
 nothing.  Repeated rows are copies of each other and lose all their text if it
@@ -36,6 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.skew import frequent_keys, spread_join
 from tidewatch.llm.suffixes import BASE, powers, repeated_around
 from tidewatch.llm.tables import stored
 
@@ -43,7 +43,6 @@ SPAN = 400
 GRAM = 150
 LEFT = SPAN - GRAM
 MAX_GROUP = 25_000
-HOT_SHARE = 1000
 _SEGMENT = 1 << 20
 _CHUNK = 10_000
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -157,8 +156,11 @@ def _counted_groups(contexts: DataFrame) -> DataFrame:
                             F.explode(F.pandas_udf(_stretches, STRETCHES)("bytes", "before")).alias("s"))
     place = F.xxhash64("doc_id", "version", F.col("at") - F.col("s.lead"))
     content = F.col("s.content").alias("content")
-    repeated = found.groupBy(content).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
-    return (found.select("anchor", "context", "s.lead", content).join(repeated, "content", "left_semi")
+    repeated = stored(found.groupBy(content).agg(F.min(place).alias("a"), F.max(place).alias("b"),
+                                                 F.count(F.lit(1)).alias("n"))
+                      .where("a != b").select("content", "n"), "repeated_text")
+    return (spread_join(found.select("anchor", "context", "s.lead", content), repeated.select("content"), ["content"],
+                        frequent_keys(repeated, ["content"]), "left_semi")
             .groupBy("anchor", "context")
             .agg(F.max("lead").alias("before"), (SPAN - F.min("lead")).cast("int").alias("after")))
 
@@ -184,14 +186,9 @@ def repeated_spans(texts: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     reach = (whole.where(F.col("before") + F.col("after") >= SPAN).union(sorted_reach)
              .union(_counted_groups(cut.where(F.col("size") > max_group)))
              .groupBy("anchor", "context").agg(F.max("before").alias("before"), F.max("after").alias("after")))
-    # Fewer than HOT_SHARE contexts can hold such a share, so the broadcast is bounded.
-    hot = F.broadcast(contexts.where((F.col("n") > 1) & (F.col("n") > anchors.count() / HOT_SHARE))
-                      .select("anchor", "context"))
     keys = ["anchor", "context"]
-    known = anchors.join(hot, keys, "left_semi").select("doc_id", "version", "at", "before", "after")
-    looked_up = (anchors.select("doc_id", "version", "at", *keys).join(hot, keys, "left_anti").join(reach, keys)
-                 .select("doc_id", "version", "at", "before", "after"))
-    return (known.union(looked_up).groupBy("doc_id", "version")
+    found = spread_join(anchors.select("doc_id", "version", "at", *keys), reach, keys, frequent_keys(contexts, keys))
+    return (found.groupBy("doc_id", "version")
             .agg(F.collect_list(F.struct((F.col("at") - F.col("before")).alias("start"),
                                          (F.col("at") + F.col("after")).alias("end"))).alias("spans")))
 
