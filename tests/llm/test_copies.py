@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 import xxhash
 
 from tidewatch.llm import exact_copies, near_copies, repeated_passages, skew
@@ -17,7 +18,9 @@ def prose(seed: int, n: int) -> list[str]:
     return random.Random(seed).choices(WORDS, k=n)
 
 
-def test_exact_copies_keep_the_smallest_id(docs_of):
+@pytest.mark.parametrize("hot_rows", [1, 1000])  # 1: every repeated key is spread
+def test_exact_copies_keep_the_smallest_id(docs_of, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     long = "x" * 300
     texts = ["a  b", "a\tb", "a b", "A b", None, "", " ", long + "1", long + "2", long + "1", "a b"]
     docs = docs_of(texts, ids=[5, 3, 9, 1, 4, 2, 8, 10, 11, 12, 9])
@@ -36,6 +39,7 @@ def test_exact_copies_keep_the_smallest_id(docs_of):
 
 def test_simhash_groups_match_all_pairs(docs_of, monkeypatch):
     monkeypatch.setattr(near_copies, "MAX_BUCKET", 3)  # so that both ways of linking take part
+    monkeypatch.setattr(skew, "HOT_ROWS", 1)
     texts = [None, "", "one", "One"]
     for family in range(6):
         words = prose(family, 400)

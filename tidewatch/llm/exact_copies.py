@@ -5,7 +5,8 @@ one space.  Documents are first grouped by the length of that text, then by a
 hash of its first ``PREFIX_CHARS`` characters; only documents that still share
 both with another one are read again for the SHA-256 of their whole text.
 Groups are aggregated before they are shuffled, so a text that fills a third
-of the corpus is one row per task.
+of the corpus is one row per task, and rows that look up a frequent group are
+spread over many tasks.
 
 Defined cases: a NULL text counts as empty, and empty texts are copies of each
 other.  Of each group the row with the smallest doc_id stays; a row without
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.skew import frequent_keys, spread_join
 from tidewatch.llm.tables import numbered, stored
 
 PREFIX_CHARS = 256
@@ -36,14 +38,15 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(plain_text(text), 256)
 
 
-def _alike(rows: DataFrame) -> DataFrame:
-    """The rows that share both ``length`` and ``prefix`` with another one."""
+def _sharing(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that share ``keys`` with another one."""
+    sizes = stored(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "exact_copies")
+    return spread_join(rows, sizes.select(*keys), keys, frequent_keys(sizes, keys), "left_semi")
 
-    def shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
-    same_length = rows.join(shared(rows, ["length"]), ["length"], "left_semi")
-    return rows.join(shared(same_length, ["length", "prefix"]), ["length", "prefix"], "left_semi")
+def _alike(rows: DataFrame) -> DataFrame:
+    """The rows that share both ``length`` and ``prefix`` with another one."""
+    return _sharing(_sharing(rows, ["length"]), ["length", "prefix"])
 
 
 def _size() -> list[Column]:
@@ -58,8 +61,9 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     """
     alike = _alike(stored(docs.select("doc_id", *_size()), "exact_copies"))
     read_again = docs.select("doc_id", "text").join(alike, docs["doc_id"].eqNullSafe(alike["doc_id"]), "left_semi")
-    return (read_again.groupBy(text_digest("text").alias("text_sha256"))
-            .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    groups = (read_again.groupBy(text_digest("text").alias("text_sha256"))
+              .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    return stored(groups, "exact_copies")
 
 
 def mark_copies(digests: DataFrame, groups: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def mark_copies(digests: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``kept`` tells whether a row has the doc_id that stays, so rows that repeat it are all marked.
     """
-    return digests.join(groups, "text_sha256", "left").select(
+    hot = frequent_keys(groups.withColumnRenamed("group_size", "n"), ["text_sha256"])
+    return spread_join(digests, groups, ["text_sha256"], hot, "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_sha256")
