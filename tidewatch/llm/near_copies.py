@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.components import components
+from tidewatch.llm.skew import frequent_keys, spread_join
 from tidewatch.llm.tables import numbered, stored
 
 SEED = 42
@@ -107,7 +108,9 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id, fp, component_id``: the fingerprint of each row and the smallest doc_id of its group."""
     rows = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                               fingerprint("text", shingle_words).alias("fp")), "near_copies")
-    return rows.join(_first_rows(rows), "fp", "left").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
+    hot = frequent_keys(rows.groupBy("fp").agg(F.count(F.lit(1)).alias("n")), ["fp"])
+    return spread_join(rows, _first_rows(rows), ["fp"], hot, "left").select(
+        "doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
