@@ -11,6 +11,7 @@ from tests.test_hourly_summary import utc
 from tidewatch.operators import hulls, linking, voyages
 from tidewatch.plans import dossiers
 from tidewatch.plans import voyages as jobs
+from tidewatch.session import checkpoint_root
 
 
 @pytest.mark.parametrize("job,sql,keys", [
@@ -100,3 +101,8 @@ def test_dossiers_hold_every_tanker_once(spark, sf0001):
     assert all(r["signs"] == sum(r[c] > 0 for c in dossiers.SIGNS) and r["unexplained_gaps"] <= r["dark_gaps"] for r in rows)
     jumps = {r["ship_id"]: r["jumps"] for r in movements.position_jumps(spark, sf0001).collect()}
     assert {r["ship_id"]: r["jumps"] for r in rows} == {r["ship_id"]: jumps.get(r["ship_id"], 0) for r in rows}
+
+
+def test_dossiers_join_stored_evidence_only(spark, sf0001):
+    table = dossiers.suspect_dossiers(spark, sf0001)
+    assert table.inputFiles() and all(f"{checkpoint_root(spark)}/tidewatch/" in path for path in table.inputFiles())
