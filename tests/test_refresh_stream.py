@@ -89,3 +89,19 @@ def test_stream_rollup_holds_open_hour_until_it_closes(spark, tmp_path):
     rolled = read_parquet(spark, f"{state}/hourly_positions", sch.HOURLY_POSITIONS)
     assert sorted((r.hour, r.ship_id_count) for r in rolled.collect()) == [(10, 2), (11, 1)]
     assert stream._pending(spark, state) == []
+
+
+def test_frames_of_one_landed_file_are_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    from tests.test_ingest_raw import GOOD_POS, feed
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    feed(spark, [(i, GOOD_POS) for i in range(50)], utc(2026, 2, 20, 10, 30)).coalesce(1).write.parquet(f"{landing}/a")
+    tasks, decode = [], ingest.decode
+
+    def counted(frames):
+        tasks.append(frames.select(F.spark_partition_id()).distinct().count())
+        return decode(frames)
+
+    monkeypatch.setattr(ingest, "decode", counted)
+    stream.run_ingest(stream.feed_stream(spark, f"{landing}/*"), out, ckpt)
+    assert len(tasks) == 1 and tasks[0] > 1
+    assert read_parquet(spark, f"{out}/positions", sch.POSITIONS).count() == 50

@@ -25,6 +25,7 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -56,11 +57,20 @@ def triggered(writer: DataStreamWriter, available_now: bool, every: str) -> Stre
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
+def _parsed(batch: DataFrame) -> DataFrame:
+    """The decoded frames of a micro-batch, with the payload only of those that cannot be read.
+
+    Frames are dealt out before they are parsed, so a few large files keep every core busy.
+    """
+    decoded = ingest.decode(batch.repartition(batch.sparkSession.sparkContext.defaultParallelism))
+    return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def start_ingest(frames: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start ingestion into ``positions``, ``statics`` and ``rejects`` under ``out_dir``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode(batch).persist()
+        decoded = _parsed(batch).persist()
         outputs = {"positions": ingest.positions, "statics": ingest.statics, "rejects": ingest.rejects}
         try:
             for name, rows_of in outputs.items():
