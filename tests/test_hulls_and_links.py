@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.oracle import compare, duck
@@ -69,6 +70,27 @@ def test_tracks_of_hulls_that_share_an_id(spark):
         assert got == expected and len(got) > 5
 
 
+def test_tracks_of_odd_reports(spark):
+    at, nan = lambda h: utc(2026, 2, 20, h), float("nan")
+    rows = [(None, at(1), 1.0, 1.0), (None, at(2), 1.0, 1.0), (None, at(22), 1.0, 1.0), (1, at(2), 0.0, -0.0), (1, at(2), -0.0, 0.0),
+            (1, at(2), None, 0.0), (1, at(2), nan, 0.0), (1, at(3), 3.0, 0.0), (1, at(3), 0.0, 0.0), (2, at(4), 91.0, 0.0)]
+    schema = "ship_id long, time timestamp, latitude double, longitude double"
+    found = [(r["ship_id"], r["latitude"], r["reports"], r["overlapping"]) for r in hulls.hull_tracks(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(found, key=str) == [(1, 0.0, 2, 1), (1, 3.0, 1, 1), (None, 1.0, 1, 0), (None, 1.0, 2, 0)]
+    assert hulls.hull_tracks(spark.createDataFrame([], schema)).isEmpty()
+
+
+def test_one_ship_day_is_searched_in_plain_columns():
+    """Rows in any order; the first lies in the day before, where one track goes on and another stays behind."""
+    minutes = [30, -10, 20, 10, -20]
+    day = pa.table({"ship_id": [7] * 5, "micros": [m * 60_000_000 for m in minutes], "latitude": [0.0, 0.0, 50.0, 0.0, 50.0],
+                    "longitude": [0.0] * 5, "own": [m >= 0 for m in minutes]})
+    pieces = hulls._pieces(day, 6, 10.0, 100.0).to_pylist()
+    minute = lambda place: place and place["time"].timestamp() / 60
+    assert [(p["ship_id"], minute(p["first"]), minute(p["last"]), minute(p["after"]), p["reports"]) for p in pieces] == [
+        (7, 20, 20, -20, 1), (7, 10, 30, -10, 2)]
+
+
 def test_ids_linked_through_others(spark):
     at = lambda day: utc(2026, 2, day)
     rows = [(at(1), 9, 9000001, "ALPHA", None), (at(2), 5, 9000001, "beta@@", "C5"), (at(3), 7, 0, " BETA ", "c5 "),

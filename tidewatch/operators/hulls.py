hull_tracks: search each ship's day in plain arrays

Symptom: hull_tracks spent most of its CPU time in Python, although each ship sends few reports a day.
Evidence: a profile over 2.6 million reports showed 6 of 127 s in the search for each report's predecessor; nearly all the rest was pandas sorting and grouping thousands of small data frames.
Fix: each ship's day now reaches Python as an Arrow table and is sorted, linked and counted with NumPy; the search itself and the grouping by ship and day are unchanged.
Effect: at 1 GB of input CPU 2011 -> 590 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 96 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7028 -> 2782 s, shuffle 13.62 -> 13.62 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2456 -> 1929 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 193 -> 190 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ day are then joined to tracks by the report they follow.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from tidewatch.operators.movements import EARTH_RADIUS_KM, HOUR_MICROS, valid_re
 from tidewatch.sources.tables import stored
 
 PLACE = "struct<time: timestamp, latitude: double, longitude: double>"
+UTC_TIME = pa.timestamp("us", "UTC")
 PIECES = f"ship_id long, first {PLACE}, last {PLACE}, after {PLACE}, reports long"
 
 
@@ -48,20 +49,33 @@ def predecessors(micros: np.ndarray, lat: np.ndarray, lon: np.ndarray, max_hours
     return found
 
 
-def _pieces(day: pd.DataFrame, max_hours: float, min_km: float, max_km_per_hour: float) -> pd.DataFrame:
-    """The tracks within one ship's day; ``after`` is the report of the day before that a track follows."""
-    day = day.sort_values(["micros", "latitude", "longitude"], ignore_index=True)
-    before = predecessors(*(day[c].to_numpy() for c in ("micros", "latitude", "longitude")), max_hours, min_km, max_km_per_hour)
-    before[pd.Series(before).duplicated().to_numpy()] = -1  # only the first report after another continues its track
-    own, piece = day["own"].to_numpy(), np.arange(len(day))
-    for i in np.flatnonzero(own):
-        if before[i] >= 0 and own[before[i]]:
-            piece[i] = piece[before[i]]
-    place = lambda i: {c: day.at[i, c] for c in ("time", "latitude", "longitude")}
-    members = pd.Series(np.flatnonzero(own)).groupby(piece[own])
-    rows = [(day.at[first, "ship_id"], place(first), place(last), place(before[first]) if before[first] >= 0 else None, n)
-            for first, last, n in zip(members.min(), members.max(), members.size())]
-    return pd.DataFrame(rows, columns=["ship_id", "first", "last", "after", "reports"])
+def _pieces(day: pa.Table, max_hours: float, min_km: float, max_km_per_hour: float) -> pa.Table:
+    """The tracks within one ship's day; ``after`` is the report of the day before that a track follows.
+
+    Most ship-days are small, so a data frame for each would cost more than the search.
+    """
+    micros, lat, lon, own = (day[c].to_numpy() for c in ("micros", "latitude", "longitude", "own"))
+    order = np.lexsort((lon, lat, micros))
+    micros, lat, lon, own = micros[order], lat[order], lon[order], own[order]
+    found = predecessors(micros, lat, lon, max_hours, min_km, max_km_per_hour)
+    continues = np.unique(found, return_index=True)[1]  # only the first report after another continues its track
+    before = np.full(len(found), -1)
+    before[continues] = found[continues]
+
+    start = np.where((before >= 0) & own[before], before, np.arange(len(before)))
+    while (start[start] != start).any():
+        start = start[start]
+    followed = np.zeros(len(own), bool)
+    followed[before[own & (before >= 0)]] = True
+    last = np.flatnonzero(own & ~followed)
+    first = start[last]
+    reports = np.bincount(start)[first]
+
+    places = pa.StructArray.from_arrays([pa.array(micros).cast(UTC_TIME), pa.array(lat), pa.array(lon)],
+                                        ["time", "latitude", "longitude"])
+    after = pa.array(before[first], mask=before[first] < 0)
+    return pa.table({"ship_id": day["ship_id"].take(pa.array(first)), "first": places.take(pa.array(first)),
+                     "last": places.take(pa.array(last)), "after": places.take(after), "reports": reports})
 
 
 def hull_tracks(positions: DataFrame, max_hours: int = 6, min_km: float = 10.0, max_km_per_hour: float = 100.0) -> DataFrame:
@@ -74,11 +88,11 @@ def hull_tracks(positions: DataFrame, max_hours: int = 6, min_km: float = 10.0,
     days = F.array_distinct(F.array(F.to_date("time"), F.to_date(F.col("time") + F.expr(f"INTERVAL {max_hours} HOUR"))))
     reports = valid_reports(positions).select("*", F.unix_micros("time").alias("micros"), F.explode(days).alias("day"))
 
-    def link(day: pd.DataFrame) -> pd.DataFrame:
+    def link(day: pa.Table) -> pa.Table:
         return _pieces(day, max_hours, min_km, max_km_per_hour)
 
     pieces = stored(reports.withColumn("own", F.to_date("time") == F.col("day")).groupBy("ship_id", "day")
-              .applyInPandas(link, PIECES)
+              .applyInArrow(link, PIECES)
               .select("ship_id", F.struct("ship_id", "first").alias("piece"), "last", "after", "reports"), "hull_tracks")
     earlier = pieces.select("ship_id", F.col("last").alias("after"), F.col("piece").alias("b"))
     groups = connected(pieces.join(earlier, ["ship_id", "after"]).select(F.col("piece").alias("a"), "b"))
