@@ -74,6 +74,20 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, restart):
     assert rejects.select(F.countDistinct("msg_offset")).first()[0] == rejects.count()
 
 
+@pytest.mark.parametrize("tanker_hours", [False])
+def test_a_new_hour_is_rolled_up_without_reading_earlier_hours(spark, tmp_path, tanker_hours):
+    from tests.test_ingest_raw import FRAMES, feed
+    landing, out, ckpt, state, hours = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "state", "tanker_hours"))
+    for offset, hour in ((0, 10), (100, 11)):
+        feed(spark, [(offset + o, p) for o, p in FRAMES], utc(2026, 2, 20, hour, 30)).coalesce(1).write.parquet(f"{landing}/{hour}")
+        stream.run_ingest(stream.feed_stream(spark, f"{landing}/*"), out, ckpt)
+        stream.run_rollups(spark, out, state, ckpt, lambda: dt.datetime(2026, 2, 21), hours if tanker_hours else None)
+        for file in tmp_path.glob("*/**/hour=10/*.parquet"):
+            file.write_text("made up for the test: a file that cannot be read")
+    for name, schema in (("hourly_positions", sch.HOURLY_POSITIONS), ("hourly_statics", sch.HOURLY_STATICS)):
+        assert read_parquet(spark, f"{state}/{name}", schema).where("hour = 11").count() > 0
+
+
 def test_stream_rollup_holds_open_hour_until_it_closes(spark, tmp_path):
     from tests.test_ingest_raw import GOOD_POS, feed
     landing, out, ckpt, state = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "state"))

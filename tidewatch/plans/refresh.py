@@ -39,7 +39,7 @@ def _changed_hours(counts: DataFrame, rolled: DataFrame | None, boundary: dt.dat
     if candidates is not None:
         among = _hours_frame(counts.sparkSession, candidates)
         counts = counts.join(among, list(HOUR_COLS), "left_semi")
-        rolled = None if rolled is None else rolled.join(among, list(HOUR_COLS), "left_semi")
+        rolled = None if rolled is None else rolled.where(parts.in_hours(candidates))
     changed = counts.where(hour_before(boundary))
     if rolled is not None:
         done = rolled.groupBy(*HOUR_COLS).agg(F.sum("ship_id_count").alias("done"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,6 +98,15 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType, log: DataFr
             .select(*schema.names))
 
 
+def in_hours(hours: list[tuple]) -> Column:
+    """True for rows of the given hours.
+
+    On a table kept in parts by hour this selects folders, so the files of other hours are not read.
+    """
+    listed = ", ".join(f"({', '.join(f'{n}L' for n in hour)})" for hour in hours)
+    return F.expr(f"({', '.join(HOUR_COLS)}) IN ({listed})")
+
+
 def rows_by_hour(log: DataFrame) -> DataFrame:
     """Rows of each hour, from the log alone: ``year, month, day, hour, n``."""
     return log.groupBy(*HOUR_COLS).agg(F.sum("n_rows").alias("n"))

@@ -151,7 +151,8 @@ def _roll_up(spark: SparkSession, out_dir: str, state_dir: str, touched: set[tup
         closed = [h for h in candidates if dt.datetime(*h) < boundary]
         if closed:
             logs = (parts.logged(spark, f"{out_dir}/{name}") for name in ("positions", "statics"))
-            refresh.refresh_hours(*raw_sinks(spark, out_dir), state_dir, now, closed,
+            raw = (rows.where(parts.in_hours(closed)) for rows in raw_sinks(spark, out_dir))
+            refresh.refresh_hours(*raw, state_dir, now, closed,
                                   tuple(parts.rows_by_hour(log) for log in logs))
             if tanker_hours_path is not None:
                 refresh.refresh_tanker_hours(spark, state_dir, set(closed), tanker_hours_path)
