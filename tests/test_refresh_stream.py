@@ -74,7 +74,7 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, restart):
     assert rejects.select(F.countDistinct("msg_offset")).first()[0] == rejects.count()
 
 
-@pytest.mark.parametrize("tanker_hours", [False])
+@pytest.mark.parametrize("tanker_hours", [False, True])
 def test_a_new_hour_is_rolled_up_without_reading_earlier_hours(spark, tmp_path, tanker_hours):
     from tests.test_ingest_raw import FRAMES, feed
     landing, out, ckpt, state, hours = (str(tmp_path / n) for n in ("landing", "out", "ckpt", "state", "tanker_hours"))

@@ -120,9 +120,7 @@ def refresh_tanker_hours(spark: SparkSession, state_dir: str, hours: set[tuple],
     pos, stat = rollups(spark, state_dir)
     if not hours or pos is None or stat is None:
         return
-    sel = F.broadcast(_hours_frame(spark, sorted(hours)))
-    th = tanker.tanker_hours(pos.join(sel, list(HOUR_COLS), "left_semi"),
-                             stat.join(sel, list(HOUR_COLS), "left_semi"))
+    th = tanker.tanker_hours(*(rollup.where(parts.in_hours(sorted(hours))) for rollup in (pos, stat)))
     parts.write_part(th, out_path, hours=sorted(hours))
 
 
